@@ -1,0 +1,62 @@
+-- Stock strength over all dates: returns over six horizons, their percentile
+-- ranks per date among pool stocks, rolling highs, nearness to highs and raw
+-- quote fields. Written for DuckDB over the input tables as views.
+WITH bars AS (
+    SELECT * FROM daily_bars
+    QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY loaded_at DESC) = 1
+),
+basics AS (SELECT DISTINCT * FROM daily_basics),
+factors AS (SELECT DISTINCT * FROM adjust_factors),
+pool AS (
+    SELECT c.symbol, n.name
+    FROM symbol_classes c JOIN symbol_names n ON n.symbol = c.symbol
+    WHERE c.class = 'stock' AND c.symbol NOT LIKE '4%' AND c.symbol NOT LIKE '9%'
+),
+q AS (
+    SELECT b.symbol, b.date AS trade_date, p.name,
+           b.close * f.hfq_factor AS close_qfq, b.high * f.hfq_factor AS high_qfq,
+           b.close AS close_bfq, s.floatmv, s.totalmv, s.turnover, b.amount, s.change_pct
+    FROM bars b
+    JOIN basics s ON s.symbol = b.symbol AND s.date = b.date
+    JOIN factors f ON f.symbol = b.symbol AND f.date = b.date
+    JOIN pool p ON p.symbol = b.symbol
+),
+w AS (
+    SELECT *,
+        (close_qfq / NULLIF(lag(close_qfq, 5) OVER s, 0) - 1) * 100 AS pct_5d,
+        (close_qfq / NULLIF(lag(close_qfq, 10) OVER s, 0) - 1) * 100 AS pct_10d,
+        (close_qfq / NULLIF(lag(close_qfq, 20) OVER s, 0) - 1) * 100 AS pct_20d,
+        (close_qfq / NULLIF(lag(close_qfq, 50) OVER s, 0) - 1) * 100 AS pct_50d,
+        (close_qfq / NULLIF(lag(close_qfq, 120) OVER s, 0) - 1) * 100 AS pct_120d,
+        (close_qfq / NULLIF(lag(close_qfq, 250) OVER s, 0) - 1) * 100 AS pct_250d,
+        max(high_qfq) OVER (s ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) AS hhv60_qfq,
+        max(high_qfq) OVER (s ROWS BETWEEN 149 PRECEDING AND CURRENT ROW) AS hhv150_qfq,
+        max(high_qfq) OVER (s ROWS BETWEEN 249 PRECEDING AND CURRENT ROW) AS hhv250_qfq
+    FROM q
+    WINDOW s AS (PARTITION BY symbol ORDER BY trade_date)
+),
+k AS (SELECT * FROM w WHERE pct_5d IS NOT NULL),
+r AS (
+    SELECT *,
+        CASE WHEN pct_5d IS NULL THEN NULL WHEN count(pct_5d) OVER d <= 1 THEN 0e0
+             ELSE 100e0 * (rank() OVER (PARTITION BY trade_date, pct_5d IS NULL ORDER BY pct_5d) - 1) / (count(pct_5d) OVER d - 1) END AS rps5,
+        CASE WHEN pct_10d IS NULL THEN NULL WHEN count(pct_10d) OVER d <= 1 THEN 0e0
+             ELSE 100e0 * (rank() OVER (PARTITION BY trade_date, pct_10d IS NULL ORDER BY pct_10d) - 1) / (count(pct_10d) OVER d - 1) END AS rps10,
+        CASE WHEN pct_20d IS NULL THEN NULL WHEN count(pct_20d) OVER d <= 1 THEN 0e0
+             ELSE 100e0 * (rank() OVER (PARTITION BY trade_date, pct_20d IS NULL ORDER BY pct_20d) - 1) / (count(pct_20d) OVER d - 1) END AS rps20,
+        CASE WHEN pct_50d IS NULL THEN NULL WHEN count(pct_50d) OVER d <= 1 THEN 0e0
+             ELSE 100e0 * (rank() OVER (PARTITION BY trade_date, pct_50d IS NULL ORDER BY pct_50d) - 1) / (count(pct_50d) OVER d - 1) END AS rps50,
+        CASE WHEN pct_120d IS NULL THEN NULL WHEN count(pct_120d) OVER d <= 1 THEN 0e0
+             ELSE 100e0 * (rank() OVER (PARTITION BY trade_date, pct_120d IS NULL ORDER BY pct_120d) - 1) / (count(pct_120d) OVER d - 1) END AS rps120,
+        CASE WHEN pct_250d IS NULL THEN NULL WHEN count(pct_250d) OVER d <= 1 THEN 0e0
+             ELSE 100e0 * (rank() OVER (PARTITION BY trade_date, pct_250d IS NULL ORDER BY pct_250d) - 1) / (count(pct_250d) OVER d - 1) END AS rps250
+    FROM k
+    WINDOW d AS (PARTITION BY trade_date)
+)
+SELECT trade_date, symbol, name, rps5, rps10, rps20, rps50, rps120, rps250,
+       pct_5d, pct_10d, pct_20d, pct_50d, pct_120d, pct_250d,
+       close_qfq, hhv60_qfq, hhv150_qfq, hhv250_qfq,
+       high_qfq / NULLIF(hhv150_qfq, 0) AS h_div_hhv150,
+       high_qfq / NULLIF(hhv250_qfq, 0) AS h_div_hhv250,
+       close_bfq, floatmv, totalmv, turnover, amount, change_pct
+FROM r
