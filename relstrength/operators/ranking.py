@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relstrength.functions.expressions import percent_of_rank
+from relstrength.functions.lineage import materialize
 
 # Largest group the ``window`` strategy puts in one task.
 DEFAULT_MAX_GROUP_ROWS = 5_000_000
@@ -134,17 +135,6 @@ def _finish_scores(ranked: DataFrame, specs, group, key, nulls_first: bool, stat
     )
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Cuts lineage so the several passes over ``df`` do not recompute its inputs.
-
-    Uses a reliable checkpoint in the session's checkpoint folder when one is
-    set; without one the passes recompute, which is still correct.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
-
-
 def _bucket_count(group_rows_bound: int | None, bucket_rows: int) -> int:
     bound = group_rows_bound if group_rows_bound is not None else DEFAULT_MAX_GROUP_ROWS * 10
     return int(min(max(math.ceil(bound / max(bucket_rows, 1)) + 2, 3), 20_000))
@@ -178,7 +168,7 @@ def rank_percent(
         raise ValueError(f"unknown rank strategy {strategy!r}")
 
     buckets = _bucket_count(group_rows_bound, bucket_rows)
-    values = _materialize(_long_values(df, specs, group, key))
+    values = materialize(_long_values(df, specs, group, key))
     stats = _bucket_bounds(values, group, buckets, max(10_000, 4 * buckets))
     bucketed = _assign_buckets(values, stats, group)
     salt_col = F.when(F.col("heavy_row"), F.pmod(F.xxhash64(*key), F.lit(salt))).otherwise(F.lit(0))
@@ -205,7 +195,7 @@ def approx_rank_percent(
     NULL and a group of one row scores 0.
     """
     group, key = list(group), list(key)
-    values = _materialize(_long_values(df, specs, group, key))
+    values = materialize(_long_values(df, specs, group, key))
     stats = _bucket_bounds(values, group, buckets, accuracy)
     bucketed = _assign_buckets(values, stats, group)
     offsets = F.broadcast(_bucket_offsets(bucketed, group))

@@ -62,9 +62,9 @@ def split_valid_bars(daily_bars: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.filter(F.col("reason").isNull()).drop("reason"), tagged.filter(F.col("reason").isNotNull())
 
 
-def distinct_basics(daily_basics: DataFrame) -> DataFrame:
-    """One basics row per (symbol, date); repeated rows are exact copies."""
-    return daily_basics.groupBy(*KEY).agg(*[F.any_value(c).alias(c) for c in BASIC_VALUES])
+def distinct_basics(daily_basics: DataFrame, columns=BASIC_VALUES) -> DataFrame:
+    """One basics row per (symbol, date) with ``columns``; repeated rows are exact copies."""
+    return daily_basics.groupBy(*KEY).agg(*[F.any_value(c).alias(c) for c in columns])
 
 
 def distinct_factors(adjust_factors: DataFrame) -> DataFrame:
