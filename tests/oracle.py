@@ -25,7 +25,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v, places: int):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -41,7 +41,7 @@ def _norm(v, places: int):
 def rows_of(pdf: pd.DataFrame, places: int) -> list[tuple]:
     out = []
     for rec in pdf.astype(object).itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (isinstance(x, float) and math.isnan(x)) or x is pd.NaT else x, places) for x in rec))
+        out.append(tuple(_norm(x, places) for x in rec))
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
