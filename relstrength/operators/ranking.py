@@ -18,10 +18,9 @@ the number of instruments. Three strategies:
   counts of all lower buckets. A value repeated by a large share of a group
   gets its own bucket, salted over many tasks, since all its rows share one
   rank.
-* :func:`approx_rank_percent`: the same buckets with no sort at all; a row's
-  position inside its bucket is interpolated from the bucket's value range.
-  Bucket sizes stay under one percent of the group, so the error stays under
-  one rank point.
+* :func:`approx_rank_percent`: no sort and no exchange of the rows at all; a
+  row's rank is looked up in a per-group quantile sketch, exact for groups
+  smaller than the sketch and within a fraction of a point otherwise.
 """
 
 from __future__ import annotations
@@ -41,10 +40,14 @@ DEFAULT_MAX_GROUP_ROWS = 5_000_000
 DEFAULT_BUCKET_ROWS = 200_000
 # Tasks a heavily repeated value is spread over.
 DEFAULT_SALT = 64
-# Buckets per group of the approximate ranks; each holds about 0.25% of the group.
-APPROX_BUCKETS = 400
-# Relative accuracy parameter of the quantile sketch (error about 1 / accuracy).
-APPROX_ACCURACY = 100_000
+# Quantile levels per group of the approximate ranks (a power of two).
+APPROX_LEVELS = 256
+# Entries per stride of the two-step sketch lookup.
+_STRIDE = 16
+# Accuracy of the quantile sketch: its rank error is at most 1 / accuracy of a group.
+APPROX_ACCURACY = 2_000
+# Largest size of all groups' sketches that is broadcast to the rows.
+APPROX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def _rank_window_columns(specs: Sequence[tuple[str, str]], group: Sequence[str], nulls_first: bool) -> list[Column]:
@@ -180,31 +183,69 @@ def rank_percent(
     return _pivot_back(df, scores, specs, group, key)
 
 
+def _count_below(bounds: Column, coarse: Column, v: Column) -> Column:
+    """Sorted ``bounds`` entries below ``v``: whole strides by ``coarse``, then one stride's slice."""
+    strides = F.size(F.filter(coarse, lambda x: x < v))
+    tail = F.slice(bounds, strides * F.lit(_STRIDE) + F.lit(1), _STRIDE)
+    return (strides * F.lit(_STRIDE) + F.size(F.filter(tail, lambda x: x < v))).cast("double")
+
+
 def approx_rank_percent(
     df: DataFrame,
     specs: Sequence[tuple[str, str]],
     group: Sequence[str] = ("trade_date",),
-    key: Sequence[str] = ("symbol",),
-    buckets: int = APPROX_BUCKETS,
+    levels: int = APPROX_LEVELS,
     accuracy: int = APPROX_ACCURACY,
+    max_broadcast_bytes: int = APPROX_BROADCAST_BYTES,
+    salt: int = DEFAULT_SALT,
 ) -> DataFrame:
-    """Percentile ranks within one point of the exact ones, from aggregates only.
-
-    Ranks inside a bucket are interpolated linearly between the bucket's
-    smallest and largest value; a bucket of equal values is exact. NULL stays
+    """Percentile ranks within one point of the exact ones, with no sort of the rows.
+
+    One aggregation builds, per group and value column, the non-NULL count
+    ``n`` and a quantile sketch at the levels ``i / levels`` (Spark combines
+    the sketches map-side). A row's rank is then looked up in its group's
+    sketch: ``c`` sketch values lie strictly below it, so the number of rows
+    below it lies in ``[c * n / levels, (c + 1) * n / levels)`` and the
+    smallest whole number there is taken. That interval is narrower than one
+    row when ``n < levels``, so small groups rank exactly; larger ones take
+    the interval's middle and err by
+    at most ``50 / levels`` points plus the sketch's ``100 / accuracy``.
+    ``levels`` is a power of two so every level is an exact binary fraction.
+
+    The per-group sketches are joined back by broadcast when their measured
+    size is under ``max_broadcast_bytes``; otherwise by a join salted over
+    ``salt`` tasks per group, so no group's rows meet in one task. NULL stays
     NULL and a group of one row scores 0.
     """
-    group, key = list(group), list(key)
-    values = materialize(_long_values(df, specs, group, key))
-    stats = _bucket_bounds(values, group, buckets, accuracy)
-    bucketed = _assign_buckets(values, stats, group)
-    offsets = F.broadcast(_bucket_offsets(bucketed, group))
-    span = F.col("vmax") - F.col("vmin")
-    inside = F.when(span > F.lit(0.0), (F.col("cnt") - F.lit(1)) * (F.col("v") - F.col("vmin")) / span).otherwise(
-        F.lit(0.0)
-    )
-    ranked = bucketed.join(offsets, [*group, "h", "b"], "inner").withColumn(
-        "r", F.col("offset") + F.lit(1.0) + F.floor(inside)
-    )
-    scores = _finish_scores(ranked, specs, group, key, False, stats, values)
-    return _pivot_back(df, scores, specs, group, key)
+    group = list(group)
+    qs = [i / levels for i in range(1, levels)]
+    aggs = []
+    for i, (_, value) in enumerate(specs):
+        aggs.append(F.count(value).alias(f"_n{i}"))
+        aggs.append(F.percentile_approx(F.col(value).cast("double"), qs, accuracy).alias(f"_q{i}"))
+    coarse = [
+        F.filter(F.col(f"_q{i}"), lambda x, j: j % F.lit(_STRIDE) == F.lit(_STRIDE - 1)).alias(f"_c{i}")
+        for i in range(len(specs))
+    ]
+    stats = materialize(df.groupBy(*group).agg(*aggs).select("*", *coarse))
+    groups = stats.count()
+    if groups * len(specs) * levels * 8 <= max_broadcast_bytes:
+        joined = df.join(F.broadcast(stats), group, "inner")
+    else:
+        salted_stats = stats.select("*", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))).alias("_salt"))
+        rows = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salt)).cast("int"))
+        joined = rows.join(salted_stats, [*group, "_salt"], "inner").drop("_salt")
+    scores = []
+    for i, (name, value) in enumerate(specs):
+        v, n = F.col(value).cast("double"), F.col(f"_n{i}").cast("double")
+        below = _count_below(F.col(f"_q{i}"), F.col(f"_c{i}"), v)
+        width = n / F.lit(float(levels))
+        # Under one row wide, the interval holds exactly one whole number; wider, take its middle.
+        smaller = F.when(n < F.lit(float(levels)), F.ceil(below * width)).otherwise(
+            F.round((below + F.lit(0.5)) * width)
+        )
+        smaller = F.least(smaller.cast("double"), n - F.lit(1.0))
+        score = F.when(n <= F.lit(1.0), F.lit(0.0)).otherwise(F.lit(100.0) * smaller / (n - F.lit(1.0)))
+        scores.append(F.when(v.isNotNull(), score).alias(name))
+    helper = [c for i in range(len(specs)) for c in (f"_n{i}", f"_q{i}", f"_c{i}")]
+    return joined.select(*[c for c in df.columns], *scores).drop(*helper)

@@ -39,13 +39,18 @@ def _fs(spark: SparkSession, path: str):
 def export_board_csv(board: DataFrame, folder: str, trade_date, version: str = "strict") -> str:
     """Writes the board, in position order, as one UTF-8 CSV with English headers.
 
-    The file is ``<folder>/board_<date>_<version>.csv``. Spark writes it as a
-    single part into a scratch folder of its own, which is renamed into place
-    and then removed. A board is one day's list, so one writer task suffices.
+    The file is ``<folder>/board_<date>_<version>.csv``; an existing file of
+    that name is never replaced (the call fails instead). Spark writes the
+    board as a single part into a scratch folder this call creates, which is
+    renamed into place and then removed. A board is one day's list, so one
+    writer task suffices.
     """
     spark = board.sparkSession
     target = f"{folder.rstrip('/')}/board_{trade_date}_{version}.csv"
     scratch = f"{folder.rstrip('/')}/_scratch-{uuid.uuid4().hex}"
+    fs, target_path = _fs(spark, target)
+    if fs.exists(target_path):
+        raise FileExistsError(target)
     (
         board.coalesce(1)
         .sortWithinPartitions("position")
@@ -55,12 +60,10 @@ def export_board_csv(board: DataFrame, folder: str, trade_date, version: str = "
         .option("dateFormat", "yyyy-MM-dd")
         .csv(scratch)
     )
-    fs, scratch_path = _fs(spark, scratch)
+    _, scratch_path = _fs(spark, scratch)
     parts = [s.getPath() for s in fs.listStatus(scratch_path) if s.getPath().getName().startswith("part-")]
-    _, target_path = _fs(spark, target)
-    if fs.exists(target_path):
-        fs.delete(target_path, False)
-    fs.rename(parts[0], target_path)
+    if not fs.rename(parts[0], target_path):
+        raise OSError(f"could not move the board into {target}")
     fs.delete(scratch_path, True)
     return target
 

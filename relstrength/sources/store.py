@@ -4,8 +4,11 @@ Dated tables are partitioned by month (``month = yyyymm``), so a daily run
 rewrites one partition and a range run only the months it touches. Parquet has
 no MERGE and a table cannot be overwritten while it is read, so an upsert
 stages the merged partitions under the store's ``_staging`` folder, then
-swaps them in with a dynamic partition overwrite. Each step can be repeated
-after a failure: the staged copy is rebuilt from the table as it is.
+swaps them in with a dynamic partition overwrite. When a range replacement
+leaves a month with no rows, which a dynamic overwrite cannot express, the
+whole table is staged and overwritten instead. Each step can be repeated
+after a failure: the staged copy is rebuilt from the table as it is. The
+store deletes nothing by hand except the staging folders it creates.
 """
 
 from __future__ import annotations
@@ -60,8 +63,8 @@ class TableStore:
         fs, p = self._fs_path(path)
         return bool(fs.exists(p))
 
-    def _remove_own(self, path: str) -> None:
-        """Deletes a folder this store created in the current run."""
+    def _remove_staging(self, path: str) -> None:
+        """Deletes a staging folder this store created in the current call."""
         fs, p = self._fs_path(path)
         if fs.exists(p):
             fs.delete(p, True)
@@ -135,12 +138,20 @@ class TableStore:
         staged = self.spark.read.parquet(staging)
         if date_col:
             kept = {r[0] for r in staged.select(MONTH).distinct().collect()}
-            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(target)
-            for m in sorted(touched - kept):
-                self._remove_own(f"{target}/{MONTH}={m}")
+            if touched - kept:
+                # Some month is left empty: stage the untouched months too and replace the table.
+                whole = self._staging(name)
+                rest = self.spark.read.parquet(target).filter(~F.col(MONTH).isin(sorted(touched)))
+                rest.unionByName(staged.select(*rest.columns)).write.mode("overwrite").partitionBy(MONTH).parquet(whole)
+                self.spark.read.parquet(whole).write.mode("overwrite").partitionBy(MONTH).parquet(target)
+                self._remove_staging(whole)
+            else:
+                staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(
+                    target
+                )
         else:
             staged.write.mode("overwrite").parquet(target)
-        self._remove_own(staging)
+        self._remove_staging(staging)
         return self.read(name)
 
     def rows_in_range(self, name: str, start, end, by: str | None = None) -> DataFrame:
