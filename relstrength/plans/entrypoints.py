@@ -22,6 +22,7 @@ from relstrength.plans import exports, jobs
 from relstrength.sources import bars
 from relstrength.sources.store import session_store
 from relstrength.sources.tables import MarketTables
+from relstrength.streaming import jobs as stream_jobs
 
 # Cut-off of the restatement report: deliveries after it count as restatements.
 RESTATEMENT_CUTOFF = "2023-01-01 00:00:00"
@@ -327,3 +328,40 @@ def rows_in_range(spark: SparkSession, root: str) -> DataFrame:
     start, end = jobs.resolve_range(t)
     jobs.backfill_range(t, store, start, end)
     return jobs.rows_in_range(store, start, end)
+
+
+# -- streams -----------------------------------------------------------------------------
+def _stream_inputs(t: MarketTables) -> stream_jobs.StreamInputs:
+    return stream_jobs.StreamInputs(t.path("daily_bars"), t.path("daily_basics"), t.path("adjust_factors"))
+
+
+def streaming_bar_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the bar deliveries into a fresh store; returns the stored clean bars."""
+    t = _tables(spark, root)
+    store = session_store(spark)
+    stream_jobs.ingest_bars(spark, _stream_inputs(t), store, f"{store.root}/_streams/bars")
+    return stream_jobs.stored_clean_bars(store)
+
+
+def streaming_block_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Streams daily basics into block days in a fresh store; returns ``block_daily_pct``."""
+    t = _tables(spark, root)
+    store = session_store(spark)
+    stream_jobs.stream_block_days(spark, t, _stream_inputs(t), store, f"{store.root}/_streams/basics")
+    return store.read(jobs.BLOCK_DAILY)
+
+
+def streaming_stock_strength(spark: SparkSession, root: str) -> DataFrame:
+    """Streams bars, basics and factors into stock strength in a fresh store; returns the stored table."""
+    t = _tables(spark, root)
+    store = session_store(spark)
+    stream_jobs.stream_strength(spark, t, _stream_inputs(t), store, f"{store.root}/_streams/market")
+    return store.read(jobs.STOCK_STRENGTH)
+
+
+def streaming_watch_list(spark: SparkSession, root: str) -> DataFrame:
+    """Streams bars, basics and factors into the strict watch list in a fresh store; returns it."""
+    t = _tables(spark, root)
+    store = session_store(spark)
+    stream_jobs.stream_watch_list(spark, t, _stream_inputs(t), store, f"{store.root}/_streams/market")
+    return store.read(jobs.WATCH_LIST)

@@ -83,6 +83,12 @@ class TableStore:
         df = self.spark.read.parquet(self.path(name))
         return df.drop(MONTH) if MONTH in df.columns else df
 
+    def read_or_empty(self, name: str, schema) -> DataFrame:
+        """The stored table, or no rows of ``schema`` when nothing was stored yet."""
+        if self.exists(name):
+            return self.read(name)
+        return self.spark.createDataFrame([], schema)
+
     def read_range(self, name: str, start, end, date_col: str = "trade_date") -> DataFrame:
         """Rows dated in [start, end]; the month filter prunes partitions."""
         df = self.spark.read.parquet(self.path(name))
@@ -101,6 +107,14 @@ class TableStore:
         """Inserts ``rows``, replacing stored rows with the same key; all other rows stay."""
         return self._merge(name, rows, key, date_col, None)
 
+    def upsert_latest(self, name: str, rows: DataFrame, key: Sequence[str], order_col: str, date_col: str = "date"):
+        """Upsert where, per key, the row with the largest ``order_col`` wins, stored or new.
+
+        Rows that tie on ``order_col`` must be identical. Applying the same rows
+        twice changes nothing, so a replayed stream batch is harmless.
+        """
+        return self._merge(name, rows, key, date_col, None, latest_by=order_col)
+
     def replace_range(
         self, name: str, rows: DataFrame, key: Sequence[str], start, end, date_col: str = "trade_date",
         versions: Sequence[str] | None = None, version_col: str = "formula_version",
@@ -116,10 +130,12 @@ class TableStore:
             stale = stale & F.col(version_col).isin(list(versions))
         return self._merge(name, rows, key, date_col, (stale, months_between(start, end)))
 
-    def _merge(self, name, rows: DataFrame, key, date_col, stale) -> DataFrame:
+    def _merge(self, name, rows: DataFrame, key, date_col, stale, latest_by: str | None = None) -> DataFrame:
         target = self.path(name)
         new = rows.withColumn(MONTH, month_of(date_col)) if date_col else rows
         if not self.exists(name):
+            if new.isEmpty():
+                return new.drop(MONTH)
             writer = new.write.mode("overwrite")
             (writer.partitionBy(MONTH) if date_col else writer).parquet(target)
             return self.read(name)
@@ -131,7 +147,13 @@ class TableStore:
             old = old.filter(F.col(MONTH).isin(sorted(touched)))
         if stale is not None:
             old = old.filter(~stale[0])
-        merged = old.join(new.select(*key), list(key), "left_anti").unionByName(new.select(*old.columns))
+        if latest_by is None:
+            merged = old.join(new.select(*key), list(key), "left_anti").unionByName(new.select(*old.columns))
+        else:
+            rest = [c for c in old.columns if c not in key]
+            pick = F.max_by(F.struct(*rest), latest_by).alias("_row")
+            both = old.unionByName(new.select(*old.columns))
+            merged = both.groupBy(*key).agg(pick).select(*key, *[F.col(f"_row.{c}").alias(c) for c in rest])
         staging = self._staging(name)
         writer = merged.write.mode("overwrite")
         (writer.partitionBy(MONTH) if date_col else writer).parquet(staging)
