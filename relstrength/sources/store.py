@@ -14,12 +14,14 @@ store deletes nothing by hand except the staging folders it creates.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MONTH = "month"
 
@@ -52,6 +54,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas: dict[str, StructType] = {}
 
     # -- file system -----------------------------------------------------------------
     def _fs_path(self, path: str):
@@ -78,9 +81,28 @@ class TableStore:
     def _staging(self, name: str) -> str:
         return f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
 
+    # -- schemas ---------------------------------------------------------------------
+    def _schema_path(self, name: str) -> str:
+        # Spark's file readers skip paths starting with an underscore.
+        return f"{self.path(name)}/_schema"
+
+    def _save_schema(self, name: str, schema: StructType) -> None:
+        """Keeps the table's schema beside its files, so a table with no rows still reads."""
+        self._schemas[name] = schema
+        text = self.spark.createDataFrame([(schema.json(),)], "s string").coalesce(1)
+        text.write.mode("overwrite").text(self._schema_path(name))
+
+    def schema(self, name: str) -> StructType:
+        if name not in self._schemas:
+            self._schemas[name] = StructType.fromJson(json.loads(self.spark.read.text(self._schema_path(name)).first()[0]))
+        return self._schemas[name]
+
+    def _scan(self, name: str, path: str | None = None) -> DataFrame:
+        return self.spark.read.schema(self.schema(name)).parquet(path or self.path(name))
+
     # -- reads -----------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
+        df = self._scan(name)
         return df.drop(MONTH) if MONTH in df.columns else df
 
     def read_or_empty(self, name: str, schema) -> DataFrame:
@@ -91,7 +113,7 @@ class TableStore:
 
     def read_range(self, name: str, start, end, date_col: str = "trade_date") -> DataFrame:
         """Rows dated in [start, end]; the month filter prunes partitions."""
-        df = self.spark.read.parquet(self.path(name))
+        df = self._scan(name)
         months = months_between(start, end)
         df = df.filter(F.col(MONTH).between(months[0], months[-1]))
         df = df.filter(F.col(date_col).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
@@ -101,6 +123,7 @@ class TableStore:
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Empties the table and refills it; ``rows`` must not read this table."""
         rows.write.mode("overwrite").parquet(self.path(name))
+        self._save_schema(name, rows.schema)
         return self.read(name)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], date_col: str | None = "trade_date"):
@@ -134,12 +157,11 @@ class TableStore:
         target = self.path(name)
         new = rows.withColumn(MONTH, month_of(date_col)) if date_col else rows
         if not self.exists(name):
-            if new.isEmpty():
-                return new.drop(MONTH)
             writer = new.write.mode("overwrite")
             (writer.partitionBy(MONTH) if date_col else writer).parquet(target)
+            self._save_schema(name, new.schema)
             return self.read(name)
-        old = self.spark.read.parquet(target)
+        old = self._scan(name)
         if date_col:
             touched = {r[0] for r in new.select(MONTH).distinct().collect()}
             if stale is not None:
@@ -157,15 +179,16 @@ class TableStore:
         staging = self._staging(name)
         writer = merged.write.mode("overwrite")
         (writer.partitionBy(MONTH) if date_col else writer).parquet(staging)
-        staged = self.spark.read.parquet(staging)
+        staged = self._scan(name, staging)
         if date_col:
             kept = {r[0] for r in staged.select(MONTH).distinct().collect()}
             if touched - kept:
                 # Some month is left empty: stage the untouched months too and replace the table.
                 whole = self._staging(name)
-                rest = self.spark.read.parquet(target).filter(~F.col(MONTH).isin(sorted(touched)))
+                rest = self._scan(name).filter(~F.col(MONTH).isin(sorted(touched)))
                 rest.unionByName(staged.select(*rest.columns)).write.mode("overwrite").partitionBy(MONTH).parquet(whole)
-                self.spark.read.parquet(whole).write.mode("overwrite").partitionBy(MONTH).parquet(target)
+                self._scan(name, whole).write.mode("overwrite").partitionBy(MONTH).parquet(target)
+                self._save_schema(name, self.schema(name))
                 self._remove_staging(whole)
             else:
                 staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(
