@@ -20,7 +20,7 @@ from relstrength.config import HIGH_WINDOWS, RETURN_HORIZONS
 from relstrength.functions.sizing import DEFAULT_BROADCAST_ROWS, broadcast_counted
 from relstrength.operators.ranking import rank_percent
 from relstrength.operators.universe import stock_pool, stock_pool_clean
-from relstrength.operators.windows import near_high_columns, period_return_columns, rolling_high_columns
+from relstrength.operators.windows import near_high_columns, period_return_columns, with_rolling_highs
 from relstrength.sources.bars import adjusted_quotes
 from relstrength.sources.tables import MarketTables
 
@@ -39,8 +39,12 @@ def restrict_to_pool(quotes: DataFrame, pool: DataFrame, pool_rows: int) -> Data
 
 
 def pool_quotes(tables: MarketTables, pool: DataFrame, pool_rows: int, end_date=None) -> DataFrame:
-    """Adjusted pool bars in panel column names, up to ``end_date``."""
-    quotes = restrict_to_pool(adjusted_quotes(tables, end_date), pool, pool_rows)
+    """Adjusted pool bars in panel column names, up to ``end_date``.
+
+    The pool filters each input before deduplication and attaches names after.
+    """
+    symbols = broadcast_counted(pool.select("symbol"), pool_rows, DEFAULT_BROADCAST_ROWS)
+    quotes = restrict_to_pool(adjusted_quotes(tables, end_date, symbols), pool, pool_rows)
     return quotes.select(
         "symbol",
         F.col("date").alias("trade_date"),
@@ -86,9 +90,7 @@ def strength_from_quotes(
 
     ``universe_rows`` bounds the rows per date and picks the rank strategy.
     """
-    windowed = quotes.select(
-        "*", *period_return_columns("close_qfq", horizons), *rolling_high_columns("high_qfq", widths)
-    )
+    windowed = with_rolling_highs(quotes.select("*", *period_return_columns("close_qfq", horizons)), "high_qfq", widths)
     # Rows without a 5-bar return are dropped before any horizon is ranked.
     ranked_rows = _slice(windowed.filter(F.col("pct_5d").isNotNull()), start_date, end_date)
     specs = [(f"rps{n}", f"pct_{n}d") for n in horizons]

@@ -39,6 +39,41 @@ def rolling_high_columns(
     return [F.max(high).over(w.rowsBetween(1 - n, 0)).alias(f"hhv{n}_qfq") for n in widths]
 
 
+def with_rolling_highs(
+    df: DataFrame,
+    high: str = "high_qfq",
+    widths: Sequence[int] = HIGH_WINDOWS,
+    key: str = "symbol",
+    order: str = "trade_date",
+) -> DataFrame:
+    """Adds ``hhv{N}_qfq`` columns equal to :func:`rolling_high_columns`, in time linear in the width's log.
+
+    A sliding ``max`` frame is recomputed at every row, costing rows times
+    width. Here ``m_k`` (the highest value of the last ``k`` rows, fewer at
+    the start) doubles by ``m_2k = greatest(m_k, lag(m_k, k))``, and a width
+    ``N`` with ``k <= N < 2k`` is the overlap of two such blocks:
+    ``greatest(m_k, lag(m_k, N - k))``. ``greatest`` skips the NULLs that
+    ``lag`` returns before the first row, which gives the short frames at the
+    start. Every step uses the same window, so Spark adds no exchange or sort.
+    """
+    w = by_entity(key, order)
+    top = max(widths)
+    levels: dict[int, str] = {1: high}
+    out = df
+    k = 1
+    while 2 * k <= top:
+        name = f"_hmax{2 * k}"
+        out = out.withColumn(name, F.greatest(F.col(levels[k]), F.lag(levels[k], k).over(w)))
+        levels[2 * k] = name
+        k *= 2
+    for n in widths:
+        b = 1 << (n.bit_length() - 1)
+        block = F.col(levels[b])
+        value = block if n == b else F.greatest(block, F.lag(levels[b], n - b).over(w))
+        out = out.withColumn(f"hhv{n}_qfq", value)
+    return out.drop(*[c for c in levels.values() if c != high])
+
+
 def near_high_columns(high: str = "high_qfq", widths: Sequence[int] = (150, 250)):
     """``h_div_hhv{N}``: today's high over the N-bar highest high; NULL on a zero divisor."""
     return [safe_ratio(high, f"hhv{n}_qfq").alias(f"h_div_hhv{n}") for n in widths]
@@ -62,7 +97,7 @@ def period_returns(adjusted: DataFrame, horizons: Sequence[int] = RETURN_HORIZON
 
 def rolling_high(adjusted: DataFrame, widths: Sequence[int] = HIGH_WINDOWS) -> DataFrame:
     """Highest adjusted high over each width and today's high relative to the 150 and 250 highs."""
-    panel = as_panel(adjusted).select("symbol", "trade_date", "high_qfq", *rolling_high_columns("high_qfq", widths))
+    panel = with_rolling_highs(as_panel(adjusted).select("symbol", "trade_date", "high_qfq"), "high_qfq", widths)
     return panel.select("*", *near_high_columns("high_qfq"))
 
 

@@ -76,18 +76,27 @@ def _upto(df: DataFrame, end_date) -> DataFrame:
     return df if end_date is None else df.filter(F.col("date") <= F.lit(end_date).cast("date"))
 
 
-def adjusted_quotes(tables: MarketTables, end_date=None) -> DataFrame:
+def _among(df: DataFrame, symbols: DataFrame | None) -> DataFrame:
+    return df if symbols is None else df.join(symbols, "symbol", "left_semi")
+
+
+def adjusted_quotes(tables: MarketTables, end_date=None, symbols: DataFrame | None = None) -> DataFrame:
     """Adjusted bars carrying the raw close and amount as well.
 
     Inner joins on (symbol, date) of valid bars, distinct basics and distinct
     factors. The three sides are each aggregated on (symbol, date), so the
     joins reuse that partitioning and add no exchange of their own. Rows after
     ``end_date`` are dropped at the scan; earlier history is kept because the
-    windows downstream reach back a fixed number of bars, not days.
+    windows downstream reach back a fixed number of bars, not days. Given
+    ``symbols`` (a frame of one ``symbol`` column, broadcast by the caller when
+    small), each input keeps only those symbols before it is deduplicated, so
+    rows outside the universe never reach an exchange.
     """
-    bars = valid_bars(_upto(tables.daily_bars, end_date))
-    basics = distinct_basics(_upto(tables.daily_basics, end_date)).withColumnRenamed("close", "basic_close")
-    factors = distinct_factors(_upto(tables.adjust_factors, end_date))
+    bars = valid_bars(_among(_upto(tables.daily_bars, end_date), symbols))
+    basics = distinct_basics(_among(_upto(tables.daily_basics, end_date), symbols)).withColumnRenamed(
+        "close", "basic_close"
+    )
+    factors = distinct_factors(_among(_upto(tables.adjust_factors, end_date), symbols))
     f = F.col("hfq_factor")
     return bars.join(basics, KEY, "inner").join(factors, KEY, "inner").select(
         "symbol",

@@ -26,6 +26,16 @@ from pyspark.sql.types import StructType
 MONTH = "month"
 
 
+def _sized(rows: DataFrame, date_col: str | None) -> DataFrame:
+    """Rows regrouped by month before a partitioned write, in files of a useful size.
+
+    The rebalance hint lets adaptive execution split a large month over
+    several tasks and merge small ones, instead of every task writing a
+    small file into every month it holds.
+    """
+    return rows.hint("rebalance", MONTH) if date_col else rows
+
+
 def month_of(date_col: str) -> F.Column:
     return (F.year(date_col) * F.lit(100) + F.month(date_col)).cast("int")
 
@@ -157,7 +167,7 @@ class TableStore:
         target = self.path(name)
         new = rows.withColumn(MONTH, month_of(date_col)) if date_col else rows
         if not self.exists(name):
-            writer = new.write.mode("overwrite")
+            writer = _sized(new, date_col).write.mode("overwrite")
             (writer.partitionBy(MONTH) if date_col else writer).parquet(target)
             self._save_schema(name, new.schema)
             return self.read(name)
@@ -177,7 +187,7 @@ class TableStore:
             both = old.unionByName(new.select(*old.columns))
             merged = both.groupBy(*key).agg(pick).select(*key, *[F.col(f"_row.{c}").alias(c) for c in rest])
         staging = self._staging(name)
-        writer = merged.write.mode("overwrite")
+        writer = _sized(merged, date_col).write.mode("overwrite")
         (writer.partitionBy(MONTH) if date_col else writer).parquet(staging)
         staged = self._scan(name, staging)
         if date_col:
@@ -186,7 +196,8 @@ class TableStore:
                 # Some month is left empty: stage the untouched months too and replace the table.
                 whole = self._staging(name)
                 rest = self._scan(name).filter(~F.col(MONTH).isin(sorted(touched)))
-                rest.unionByName(staged.select(*rest.columns)).write.mode("overwrite").partitionBy(MONTH).parquet(whole)
+                whole_rows = _sized(rest.unionByName(staged.select(*rest.columns)), date_col)
+                whole_rows.write.mode("overwrite").partitionBy(MONTH).parquet(whole)
                 self._scan(name, whole).write.mode("overwrite").partitionBy(MONTH).parquet(target)
                 self._save_schema(name, self.schema(name))
                 self._remove_staging(whole)

@@ -79,3 +79,39 @@ def test_approx_salted_join_when_sketches_are_large(panel):
     got = {r["symbol"]: r["r"] for r in approx_rank_percent(df, [("r", "v")], max_broadcast_bytes=0, salt=3).collect()}
     assert len(got) == len(want)
     assert max(abs(got[k] - w) for k, w in want.items() if w is not None) <= 1.0
+
+
+def test_doubling_highs_equal_a_brute_force_max(spark):
+    from relstrength.operators.windows import with_rolling_highs
+
+    rng = np.random.default_rng(3)
+    rows = []
+    for s, length in enumerate([1, 2, 7, 70, 300]):
+        for i in range(length):
+            rows.append((f"s{s}", pd.Timestamp("2024-01-01").date() + pd.Timedelta(days=i), float(rng.integers(0, 50))))
+    df = spark.createDataFrame(rows, "symbol string, trade_date date, h double")
+    widths = (1, 2, 3, 5, 60, 150, 250)
+    got = with_rolling_highs(df, "h", widths).toPandas().sort_values(["symbol", "trade_date"])
+    for _, g in got.groupby("symbol"):
+        hs = g["h"].to_list()
+        for n in widths:
+            want = [max(hs[max(0, i - n + 1): i + 1]) for i in range(len(hs))]
+            assert g[f"hhv{n}_qfq"].to_list() == want
+
+
+def test_approx_ranks_of_the_given_tables(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from relstrength.plans import entrypoints as ep
+
+    root = os.path.join(data_root, "sf0.01")
+    approx = ep.approx_strength_rank(spark, root).alias("a")
+    exact = ep.stock_strength_panel(spark, root).alias("e")
+    joined = approx.join(exact, ["trade_date", "symbol"], "full")
+    assert joined.filter(F.col("a.rps5").isNull() & F.col("e.pct_5d").isNotNull()).count() == 0
+    for n in (5, 10, 20, 50, 120, 250):
+        a, e = F.col(f"a.rps{n}"), F.col(f"e.rps{n}")
+        assert joined.filter(a.isNull() != e.isNull()).count() == 0
+        assert joined.agg(F.max(F.abs(a - e))).first()[0] <= 1.0
