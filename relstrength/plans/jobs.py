@@ -41,16 +41,20 @@ KEYS = {
 
 
 def default_date_range(daily_bars: DataFrame) -> DataFrame:
-    """One row: the latest bar date and the date 24 calendar months earlier (month-end clamped)."""
-    end = daily_bars.agg(F.max("date").alias("end_date"))
+    """One row: the latest bar date and the date 24 calendar months earlier (month-end clamped).
+
+    With no bars there is no date to run, and evaluating the row fails.
+    """
+    latest = F.max("date")
+    end = daily_bars.agg(
+        F.when(latest.isNull(), F.raise_error(F.lit("daily_bars holds no bars"))).otherwise(latest).alias("end_date")
+    )
     return end.select(F.add_months("end_date", -DEFAULT_BACKFILL_MONTHS).alias("start_date"), "end_date")
 
 
 def resolve_range(tables: MarketTables, start=None, end=None) -> tuple[dt.date, dt.date]:
     """Fills a missing bound from the default range; fails when there are no bars."""
     row = default_date_range(tables.daily_bars).first()
-    if row is None or row["end_date"] is None:
-        raise ValueError("daily_bars holds no bars, so there is no date to run")
     return (row["start_date"] if start is None else _date(start)), (row["end_date"] if end is None else _date(end))
 
 

@@ -220,3 +220,8 @@ def test_default_range_clamps_month_end(spark):
     bars = spark.createDataFrame([bar("600001", dt.date(2024, 2, 29), 1.0)], market(spark).daily_bars.schema)
     row = jobs.default_date_range(bars).first()
     assert (row["start_date"], row["end_date"]) == (dt.date(2022, 2, 28), dt.date(2024, 2, 29))
+
+
+def test_default_range_fails_without_bars(spark):
+    with pytest.raises(Exception, match="holds no bars"):
+        jobs.default_date_range(market(spark).daily_bars).collect()

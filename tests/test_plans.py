@@ -12,6 +12,8 @@ from relstrength.sources.tables import MarketTables
 
 @pytest.fixture(scope="module")
 def tables(spark, data_root):
+    # Frames cached by other tests would replace the plans under test with cache scans.
+    spark.catalog.clearCache()
     return MarketTables(spark, os.path.join(data_root, "sf0.001"))
 
 
