@@ -7,11 +7,11 @@ LOOSE_WHERE = "(rps50 >= 95e0 OR rps120 >= 95e0 OR rps250 >= 95e0) AND h_div_hhv
 LISTABLE = "name IS NOT NULL AND name NOT LIKE '%ST%' AND name NOT LIKE '%退%'"
 
 
-def watch_ctes(versions=("strict",)) -> str:
+def watch_ctes(versions=("strict",), strict_where: str = STRICT_WHERE) -> str:
     """CTEs ending in ``wl`` (watch-list rows of all dates) and ``runs`` (rows with run ids)."""
     parts = []
     for v in versions:
-        where, ratio = (STRICT_WHERE, "h_div_hhv150") if v == "strict" else (LOOSE_WHERE, "h_div_hhv250")
+        where, ratio = (strict_where, "h_div_hhv150") if v == "strict" else (LOOSE_WHERE, "h_div_hhv250")
         parts.append(
             f"SELECT trade_date, symbol, name, rps50, rps120, rps250, {ratio} AS h_div_hhv150, "
             f"'{v}' AS formula_version, close_bfq, floatmv, change_pct, turnover "
@@ -61,3 +61,11 @@ SELECT formula_version, symbol, min(trade_date) AS join_date, max(trade_date) AS
        max(td_idx) = (SELECT max(td_idx) FROM cal) AS ongoing
 FROM runs GROUP BY formula_version, symbol, run_id
 """
+
+# The strict screen re-run with tighter thresholds (92, 95, 97 and a ratio above 0.9) over the
+# default range; a fresh store first holds the default strict list of all dates.
+TIGHT_STRICT_WHERE = "rps50 >= 92e0 AND rps120 >= 95e0 AND rps250 >= 97e0 AND h_div_hhv150 > 0.9e0"
+WATCH_LIST_RERUN_REPLACE_SQL = (
+    "WITH " + watch_ctes(("strict",), TIGHT_STRICT_WHERE) + " SELECT * FROM wl WHERE trade_date BETWEEN "
+    "CAST((SELECT max(date) FROM daily_bars) - INTERVAL 24 MONTH AS DATE) AND (SELECT max(date) FROM daily_bars)"
+)

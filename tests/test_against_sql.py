@@ -13,6 +13,7 @@ import pytest
 from oracle import assert_same, duck
 from relstrength.operators import blocks_sql, limits_sql, reports_sql, stocks_sql, watchlist_sql
 from relstrength.plans import entrypoints as ep
+from relstrength.plans import jobs_sql
 from relstrength.sources import bars_sql
 
 CHECKS = {
@@ -39,6 +40,7 @@ CHECKS = {
     "watch_list_strict": (ep.watch_list_strict, watchlist_sql.WATCH_LIST_STRICT_SQL),
     "watch_list_loose": (ep.watch_list_loose, watchlist_sql.WATCH_LIST_LOOSE_SQL),
     "list_runs": (ep.list_runs, watchlist_sql.LIST_RUNS_SQL),
+    "watch_list_rerun_replace": (ep.watch_list_rerun_replace, watchlist_sql.WATCH_LIST_RERUN_REPLACE_SQL),
     "block_member_quotes": (ep.block_member_quotes, blocks_sql.BLOCK_MEMBER_QUOTES_SQL),
     "block_daily": (ep.block_daily, blocks_sql.BLOCK_DAILY_SQL),
     "block_compound_returns": (ep.block_compound_returns, blocks_sql.BLOCK_COMPOUND_RETURNS_SQL),
@@ -58,6 +60,10 @@ CHECKS = {
     "export_board_csv": (ep.export_board_csv, reports_sql.DAY_BOARD_SQL),
     "upsert_by_key": (ep.upsert_by_key, blocks_sql.BLOCK_DAILY_SQL),
     "replace_table": (ep.replace_table, stocks_sql.STOCK_POOL_SQL),
+    "refresh_dimensions": (ep.refresh_dimensions, jobs_sql.REFRESH_DIMENSIONS_SQL),
+    "daily_update": (ep.daily_update, jobs_sql.DAILY_UPDATE_SQL),
+    "backfill_range": (ep.backfill_range, jobs_sql.BACKFILL_RANGE_SQL),
+    "rows_in_range": (ep.rows_in_range, jobs_sql.ROWS_IN_RANGE_SQL),
     "streaming_bar_ingest": (ep.streaming_bar_ingest, bars_sql.CLEAN_BARS_SQL),
     "streaming_block_daily": (ep.streaming_block_daily, blocks_sql.BLOCK_DAILY_SQL),
     "streaming_stock_strength": (ep.streaming_stock_strength, stocks_sql.STOCK_STRENGTH_SQL),
