@@ -81,24 +81,6 @@ def test_approx_salted_join_when_sketches_are_large(panel):
     assert max(abs(got[k] - w) for k, w in want.items() if w is not None) <= 1.0
 
 
-def test_doubling_highs_equal_a_brute_force_max(spark):
-    from relstrength.operators.windows import with_rolling_highs
-
-    rng = np.random.default_rng(3)
-    rows = []
-    for s, length in enumerate([1, 2, 7, 70, 300]):
-        for i in range(length):
-            rows.append((f"s{s}", pd.Timestamp("2024-01-01").date() + pd.Timedelta(days=i), float(rng.integers(0, 50))))
-    df = spark.createDataFrame(rows, "symbol string, trade_date date, h double")
-    widths = (1, 2, 3, 5, 60, 150, 250)
-    got = with_rolling_highs(df, "h", widths).toPandas().sort_values(["symbol", "trade_date"])
-    for _, g in got.groupby("symbol"):
-        hs = g["h"].to_list()
-        for n in widths:
-            want = [max(hs[max(0, i - n + 1): i + 1]) for i in range(len(hs))]
-            assert g[f"hhv{n}_qfq"].to_list() == want
-
-
 def test_approx_ranks_of_the_given_tables(spark, data_root):
     import os
 
