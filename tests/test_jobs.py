@@ -97,3 +97,20 @@ def test_export_csv_round_trip(spark, small, scratch):
     same(exports.read_board_csv(spark, path), board)
     with pytest.raises(FileExistsError):
         exports.export_board_csv(board, folder, day, "loose")
+
+
+def test_command_line_daily_and_backfill(spark, small, scratch):
+    from relstrength.__main__ import run
+
+    folder = os.path.join(scratch, "cli-store")
+    days = [r[0] for r in small.daily_bars.select("date").distinct().orderBy(F.desc("date")).limit(2).collect()]
+    common = ["--tables", small.root, "--store", folder, "--versions", "strict,loose"]
+    back = {r["table_name"]: r["rows"] for r in run(spark, ["backfill", *common, "--start", str(days[1]),
+                                                            "--end", str(days[0])]).collect()}
+    again = {r["table_name"]: r["rows"] for r in run(spark, ["daily", *common, "--date", str(days[0])]).collect()}
+    assert set(back) == set(again) == {"stock_pool", "block_member_count", *TABLES}
+    store = TableStore(spark, folder)
+    assert back["stock_strength_daily"] == store.read_range(jobs.STOCK_STRENGTH, days[1], days[0]).count()
+    assert again["stock_strength_daily"] == store.read_range(jobs.STOCK_STRENGTH, days[0], days[0]).count()
+    versions = {r[0] for r in store.read(jobs.WATCH_LIST).select("formula_version").distinct().collect()}
+    assert versions <= {"strict", "loose"}
