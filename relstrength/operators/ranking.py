@@ -48,6 +48,28 @@ _STRIDE = 16
 APPROX_ACCURACY = 2_000
 # Largest size of all groups' sketches that is broadcast to the rows.
 APPROX_BROADCAST_BYTES = 64 * 1024 * 1024
+# Largest estimated size of per-group rank statistics that is broadcast.
+STATS_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def _join_stats(
+    rows: DataFrame, stats: DataFrame, keys: Sequence[str], row_bytes: int,
+    max_bytes: int = STATS_BROADCAST_BYTES, salt: int = DEFAULT_SALT,
+) -> DataFrame:
+    """Attaches per-group statistics to the rows of each group.
+
+    ``stats`` should be materialized: its rows are counted, and when their
+    estimated size (``row_bytes`` each) is at most ``max_bytes`` they are
+    broadcast. Otherwise each statistics row is copied ``salt`` times and
+    every row joins one copy picked by its hash, so a group's rows spread
+    over ``salt`` tasks instead of meeting in one.
+    """
+    keys = list(keys)
+    if stats.count() * row_bytes <= max_bytes:
+        return rows.join(F.broadcast(stats), keys, "inner")
+    copies = stats.select("*", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))).alias("_salt"))
+    tagged = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salt)).cast("int"))
+    return tagged.join(copies, [*keys, "_salt"], "inner").drop("_salt")
 
 
 def _rank_window_columns(specs: Sequence[tuple[str, str]], group: Sequence[str], nulls_first: bool) -> list[Column]:
@@ -93,13 +115,13 @@ def _bucket_bounds(values: DataFrame, group, buckets: int, accuracy: int) -> Dat
     )
 
 
-def _assign_buckets(values: DataFrame, stats: DataFrame, group) -> DataFrame:
+def _assign_buckets(values: DataFrame, stats: DataFrame, group, buckets: int, max_bytes: int) -> DataFrame:
     v = F.col("v")
     below = F.size(F.filter(F.col("bounds"), lambda x: x < v))
     is_heavy = F.coalesce(F.array_contains(F.col("heavy"), v), F.lit(False))
+    bounds = stats.select(*group, "h", "bounds", "heavy")
     return (
-        values.filter(v.isNotNull())
-        .join(F.broadcast(stats.select(*group, "h", "bounds", "heavy")), [*group, "h"], "inner")
+        _join_stats(values.filter(v.isNotNull()), bounds, [*group, "h"], 16 * buckets + 64, max_bytes)
         .withColumn("heavy_row", is_heavy)
         .withColumn("b", below * F.lit(2) + F.when(is_heavy, F.lit(1)).otherwise(F.lit(0)))
         .drop("bounds", "heavy")
@@ -122,18 +144,21 @@ def _pivot_back(df: DataFrame, ranked: DataFrame, specs, group, key) -> DataFram
     return df.join(wide, [*group, *key], "left")
 
 
-def _finish_scores(ranked: DataFrame, specs, group, key, nulls_first: bool, stats: DataFrame, values: DataFrame):
+def _finish_scores(
+    ranked: DataFrame, specs, group, key, nulls_first: bool, stats: DataFrame, values: DataFrame, max_bytes: int
+):
     """Adds NULL-valued rows back: NULL score, or rank 1 of all rows when NULLs rank first."""
-    counts = F.broadcast(stats.select(*group, "h", "n", "nulls"))
+    counts = stats.select(*group, "h", "n", "nulls")
+    keys = [*group, "h"]
     if nulls_first:
-        scored = ranked.join(counts, [*group, "h"], "inner").select(
+        scored = _join_stats(ranked, counts, keys, 64, max_bytes).select(
             *group, *key, "h", percent_of_rank(F.col("r") + F.col("nulls"), F.col("n") + F.col("nulls")).alias("score")
         )
-        null_rows = values.filter(F.col("v").isNull()).join(counts, [*group, "h"], "inner").select(
+        null_rows = _join_stats(values.filter(F.col("v").isNull()), counts, keys, 64, max_bytes).select(
             *group, *key, "h", percent_of_rank(F.lit(1), F.col("n") + F.col("nulls")).alias("score")
         )
         return scored.unionByName(null_rows)
-    return ranked.join(counts, [*group, "h"], "inner").select(
+    return _join_stats(ranked, counts, keys, 64, max_bytes).select(
         *group, *key, "h", percent_of_rank(F.col("r"), F.col("n")).alias("score")
     )
 
@@ -154,12 +179,15 @@ def rank_percent(
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
     salt: int = DEFAULT_SALT,
+    max_broadcast_bytes: int = STATS_BROADCAST_BYTES,
 ) -> DataFrame:
     """Adds one exact percentile-rank column per ``(output, value)`` spec.
 
     ``key`` identifies a row within a group. ``group_rows_bound`` is a proven
     upper bound on rows per group; with ``strategy='auto'`` it selects the
     ``window`` strategy when at most ``max_group_rows``, else ``bucketed``.
+    Per-group statistics of the bucketed strategy are broadcast up to
+    ``max_broadcast_bytes`` and joined salted beyond.
     """
     group, key = list(group), list(key)
     if strategy == "auto":
@@ -172,14 +200,16 @@ def rank_percent(
 
     buckets = _bucket_count(group_rows_bound, bucket_rows)
     values = materialize(_long_values(df, specs, group, key))
-    stats = _bucket_bounds(values, group, buckets, max(10_000, 4 * buckets))
-    bucketed = _assign_buckets(values, stats, group)
+    stats = materialize(_bucket_bounds(values, group, buckets, max(10_000, 4 * buckets)))
+    bucketed = _assign_buckets(values, stats, group, buckets, max_broadcast_bytes)
     salt_col = F.when(F.col("heavy_row"), F.pmod(F.xxhash64(*key), F.lit(salt))).otherwise(F.lit(0))
     within = Window.partitionBy(*group, "h", "b", "salt").orderBy("v")
     local = bucketed.withColumn("salt", salt_col).withColumn("local", F.rank().over(within))
-    offsets = F.broadcast(_bucket_offsets(bucketed, group).select(*group, "h", "b", "offset"))
-    ranked = local.join(offsets, [*group, "h", "b"], "inner").withColumn("r", F.col("offset") + F.col("local"))
-    scores = _finish_scores(ranked, specs, group, key, nulls_first, stats, values)
+    offsets = materialize(_bucket_offsets(bucketed, group).select(*group, "h", "b", "offset"))
+    ranked = _join_stats(local, offsets, [*group, "h", "b"], 64, max_broadcast_bytes).withColumn(
+        "r", F.col("offset") + F.col("local")
+    )
+    scores = _finish_scores(ranked, specs, group, key, nulls_first, stats, values, max_broadcast_bytes)
     return _pivot_back(df, scores, specs, group, key)
 
 
@@ -228,13 +258,7 @@ def approx_rank_percent(
         for i in range(len(specs))
     ]
     stats = materialize(df.groupBy(*group).agg(*aggs).select("*", *coarse))
-    groups = stats.count()
-    if groups * len(specs) * levels * 8 <= max_broadcast_bytes:
-        joined = df.join(F.broadcast(stats), group, "inner")
-    else:
-        salted_stats = stats.select("*", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))).alias("_salt"))
-        rows = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salt)).cast("int"))
-        joined = rows.join(salted_stats, [*group, "_salt"], "inner").drop("_salt")
+    joined = _join_stats(df, stats, group, len(specs) * (levels + 32) * 8, max_broadcast_bytes, salt)
     scores = []
     for i, (name, value) in enumerate(specs):
         v, n = F.col(value).cast("double"), F.col(f"_n{i}").cast("double")

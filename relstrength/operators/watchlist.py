@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from relstrength.config import DEFAULT_SCREENS, DEFAULT_VERSIONS, PRESENCE_WINDOW_DAYS, ScreenConfig
 from relstrength.functions.expressions import name_is_listable
+from relstrength.functions.sizing import broadcast_if_small
 
 WATCH_LIST_COLUMNS = [
     "trade_date", "symbol", "name", "rps50", "rps120", "rps250", "h_div_hhv150", "formula_version",
@@ -93,8 +94,8 @@ def qualified_rows(strength: DataFrame, versions: Sequence[str], screens: Screen
 
 def with_runs(qualified: DataFrame, calendar: DataFrame) -> DataFrame:
     """Numbers qualified rows by market day and adds run and streak statistics."""
-    # One row per trading day: bounded by the trading span, so broadcast is safe.
-    rows = qualified.join(F.broadcast(calendar), "trade_date", "inner")
+    # One row per trading day; broadcast after its size is measured.
+    rows = qualified.join(broadcast_if_small(calendar), "trade_date", "inner")
     by_idx = Window.partitionBy("formula_version", "symbol").orderBy("td_idx")
     running = by_idx.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     recent = by_idx.rangeBetween(-(PRESENCE_WINDOW_DAYS - 1), 0)
@@ -152,6 +153,6 @@ def list_runs(strength: DataFrame, versions: Sequence[str] = DEFAULT_VERSIONS, s
         F.max("trade_date").alias("end_date"),
         F.count(F.lit(1)).cast("int").alias("days"),
     )
-    return per_run.join(F.broadcast(last), "end_date", "inner").select(
+    return per_run.join(broadcast_if_small(last), "end_date", "inner").select(
         "formula_version", "symbol", "join_date", "end_date", "days", "ongoing"
     )

@@ -41,12 +41,12 @@ def panel(spark):
 
 
 @pytest.mark.parametrize("nulls_first", [False, True])
-@pytest.mark.parametrize("strategy", ["window", "bucketed"])
-def test_exact_strategies_match_brute_force(panel, strategy, nulls_first):
+@pytest.mark.parametrize("strategy,broadcast_bytes", [("window", 0), ("bucketed", 1 << 26), ("bucketed", 0)])
+def test_exact_strategies_match_brute_force(panel, strategy, broadcast_bytes, nulls_first):
     df, pdf = panel
     want = brute(pdf, nulls_first)
     got = rank_percent(df, [("r", "v")], nulls_first=nulls_first, strategy=strategy, group_rows_bound=3000,
-                       bucket_rows=100, salt=4)
+                       bucket_rows=100, salt=4, max_broadcast_bytes=broadcast_bytes)
     rows = {r["symbol"]: r["r"] for r in got.collect()}
     assert len(rows) == len(want)
     for k, w in want.items():
