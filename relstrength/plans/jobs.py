@@ -97,18 +97,37 @@ def run_range(
     skip_watch_list: bool = False,
     replace: bool = False,
     max_members: int = DEFAULT_MAX_MEMBERS,
+    history: str = "inputs",
 ) -> DataFrame:
     """Refreshes dimensions, then block days, stock strength, block strength and the watch list.
 
     Rows dated in [start, end] are upserted (or, with ``replace``, made equal
     to the fresh rows). Returns ``(table_name, rows)``: rows in range per
     derived table, all rows for the two dimensions.
+
+    ``history`` says where rows dated before ``start`` come from. With
+    ``"inputs"`` every panel is recomputed from the input tables over all
+    dates up to ``end``, so the result never depends on what is stored. With
+    ``"store"`` only the range is computed (returns and highs still read the
+    input bars before it), and block compounding and watch-list streaks read
+    the earlier rows from the store: a daily run then ranks one day instead
+    of the whole history. It gives the same rows when the store holds the
+    derived tables' full history, as after a first backfill over all dates.
     """
+    if history not in ("inputs", "store"):
+        raise ValueError(f"unknown history source {history!r}")
+    from_store = history == "store" and store.exists(BLOCK_DAILY) and store.exists(STOCK_STRENGTH)
     dims = refresh_dimensions(tables, store)
-    blocks = materialize(block_daily(tables, None, end))
-    _write(store, BLOCK_DAILY, _in_range(blocks, start, end), start, end, replace)
-    strength = materialize(stock_strength(tables, None, end))
-    _write(store, STOCK_STRENGTH, _in_range(strength, start, end), start, end, replace)
+    if from_store:
+        _write(store, BLOCK_DAILY, block_daily(tables, start, end), start, end, replace)
+        blocks = store.read(BLOCK_DAILY).filter(F.col("trade_date") <= F.lit(end).cast("date"))
+        _write(store, STOCK_STRENGTH, stock_strength(tables, start, end), start, end, replace)
+        strength = store.read(STOCK_STRENGTH).filter(F.col("trade_date") <= F.lit(end).cast("date"))
+    else:
+        blocks = materialize(block_daily(tables, None, end))
+        _write(store, BLOCK_DAILY, _in_range(blocks, start, end), start, end, replace)
+        strength = materialize(stock_strength(tables, None, end))
+        _write(store, STOCK_STRENGTH, _in_range(strength, start, end), start, end, replace)
     ranked = block_strength_from_daily(blocks, tables.block_info.count(), start, end, max_members)
     _write(store, BLOCK_STRENGTH, ranked, start, end, replace)
     parts = [dims] + [_count_row(n, store.read_range(n, start, end)) for n in (BLOCK_DAILY, STOCK_STRENGTH, BLOCK_STRENGTH)]
@@ -127,10 +146,11 @@ def daily_update(
     versions: Sequence[str] = DEFAULT_VERSIONS,
     screens: ScreenConfig = DEFAULT_SCREENS,
     skip_watch_list: bool = False,
+    history: str = "inputs",
 ) -> DataFrame:
-    """The end-of-day job for one date, by default the latest bar date."""
+    """The end-of-day job for one date, by default the latest bar date; see :func:`run_range` for ``history``."""
     _, end = resolve_range(tables, None, trade_date)
-    return run_range(tables, store, end, end, versions, screens, skip_watch_list)
+    return run_range(tables, store, end, end, versions, screens, skip_watch_list, history=history)
 
 
 def backfill_range(
@@ -141,10 +161,11 @@ def backfill_range(
     versions: Sequence[str] = DEFAULT_VERSIONS,
     screens: ScreenConfig = DEFAULT_SCREENS,
     replace: bool = False,
+    history: str = "inputs",
 ) -> DataFrame:
     """Rebuilds every derived table over a range, by default the two years to the latest bar."""
     start, end = resolve_range(tables, start_date, end_date)
-    return run_range(tables, store, start, end, versions, screens, replace=replace)
+    return run_range(tables, store, start, end, versions, screens, replace=replace, history=history)
 
 
 def rows_in_range(store: TableStore, start, end, versions: Sequence[str] = DEFAULT_VERSIONS) -> DataFrame:

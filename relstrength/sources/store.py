@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from relstrength.functions.lineage import materialize
+
 MONTH = "month"
 
 
@@ -171,6 +173,8 @@ class TableStore:
             (writer.partitionBy(MONTH) if date_col else writer).parquet(target)
             self._save_schema(name, new.schema)
             return self.read(name)
+        # The rows are read twice below (their months, then the merge): compute them once.
+        new = materialize(new)
         old = self._scan(name)
         if date_col:
             touched = {r[0] for r in new.select(MONTH).distinct().collect()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -47,6 +48,19 @@ def test_day_by_day_equals_backfill_and_reruns_change_nothing(spark, small, scra
         assert rows_of(daily.read(name).toPandas(), 9) == rows_of(before[name], 9)
 
 
+def test_daily_runs_from_stored_history_equal_backfill(spark, small, scratch):
+    days = [r[0] for r in small.daily_bars.select("date").distinct().orderBy(F.desc("date")).limit(3).collect()][::-1]
+    first = small.daily_bars.agg(F.min("date")).first()[0]
+    before = days[0] - dt.timedelta(days=1)
+    incremental, bulk = fresh_store(spark, scratch), fresh_store(spark, scratch)
+    jobs.backfill_range(small, incremental, first, before, versions=["strict", "loose"])
+    for d in days:
+        jobs.daily_update(small, incremental, d, versions=["strict", "loose"], history="store")
+    jobs.backfill_range(small, bulk, first, days[-1], versions=["strict", "loose"])
+    for name in TABLES:
+        same(incremental.read(name), bulk.read(name))
+
+
 def test_upsert_keeps_other_rows_and_replace_range_drops_stale(spark, small, scratch):
     store = fresh_store(spark, scratch)
     strength = stocks.stock_strength(small).cache()
