@@ -225,3 +225,29 @@ def test_default_range_clamps_month_end(spark):
 def test_default_range_fails_without_bars(spark):
     with pytest.raises(Exception, match="holds no bars"):
         jobs.default_date_range(market(spark).daily_bars).collect()
+
+
+def test_entries_exits_and_summary(spark):
+    from relstrength.operators import reports
+
+    qualifying = set(range(0, 5)) | set(range(10, 13))
+    listed = watchlist.watch_list(_streak_panel(spark, qualifying, days=20), ["strict"], LOW_SCREEN).cache()
+    labels = spark.createDataFrame([("A", "制造 / 电子")], "symbol string, industry string")
+    info = spark.createDataFrame([("880001", "概念", "板", "BK1", None, 1)], market(spark).block_info.schema)
+    members = spark.createDataFrame([("A", "880001"), ("A", "880001")], "stock_symbol string, block_code string")
+    entries = reports.new_entries(listed, labels, day(10)).collect()
+    assert [(r["position"], r["symbol"], r["industry"], r["last_exit_date"]) for r in entries] == [
+        (1, "A", "制造 / 电子", day(4))]
+    # Day 5 has no list rows: the exits still show, against the previous list date.
+    exits = reports.list_exits(listed, labels, day(5)).collect()
+    assert [(r["symbol"], r["days_before_exit"], r["price"]) for r in exits] == [("A", 5, 10.0)]
+    assert reports.previous_list_date(listed, day(10)).first()["prev_date"] == day(4)
+    assert reports.list_exits(listed, labels, day(0)).count() == 0
+    board = reports.day_board(listed, labels, info, members, day(12), block_name="板").collect()
+    assert [(r["symbol"], r["consecutive_days"], r["floatmv_100m"]) for r in board] == [("A", 3, 10.0)]
+    assert reports.day_board(listed, labels, info, members, day(12), block_name="别的").count() == 0
+    summary = reports.board_summary(listed, labels, info, members, day(10)).first()
+    assert (summary["board_size"], summary["entries"], summary["exits"]) == (1, 1, 0)
+    assert summary["avg_consecutive_days"] == 1.0 and summary["avg_rps50"] == 99.0
+    names = [r["block_name"] for r in reports.blocks_on_board(listed, info, members, day(12)).collect()]
+    assert names == ["板"]
