@@ -245,7 +245,9 @@ def approx_rank_percent(
     The per-group sketches are joined back by broadcast when their measured
     size is under ``max_broadcast_bytes``; otherwise by a join salted over
     ``salt`` tasks per group, so no group's rows meet in one task. NULL stays
-    NULL and a group of one row scores 0.
+    NULL and a group of one row scores 0. ``df`` is read twice, by the
+    sketches and by the lookups; pass a stored or checkpointed frame when it
+    is expensive to compute.
     """
     group = list(group)
     qs = [i / levels for i in range(1, levels)]

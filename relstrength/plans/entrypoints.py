@@ -135,7 +135,8 @@ def approx_strength_rank(spark: SparkSession, root: str) -> DataFrame:
     pool = universe.stock_pool(t.symbol_classes, t.symbol_names)
     quotes = stocks.pool_quotes(t, pool, pool.count())
     returns = quotes.select("symbol", "trade_date", *windows.period_return_columns("close_qfq"))
-    rows = returns.filter(F.col("pct_5d").isNotNull())
+    # The ranks read their input twice (sketches, then lookups): compute the returns once.
+    rows = materialize(returns.filter(F.col("pct_5d").isNotNull()))
     specs = [(f"rps{n}", f"pct_{n}d") for n in (5, 10, 20, 50, 120, 250)]
     ranked = approx_rank_percent(rows, specs)
     return ranked.select("trade_date", "symbol", *[name for name, _ in specs])
