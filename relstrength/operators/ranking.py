@@ -238,8 +238,9 @@ def approx_rank_percent(
     below it lies in ``[c * n / levels, (c + 1) * n / levels)`` and the
     smallest whole number there is taken. That interval is narrower than one
     row when ``n < levels``, so small groups rank exactly; larger ones take
-    the interval's middle and err by
-    at most ``50 / levels`` points plus the sketch's ``100 / accuracy``.
+    the interval's middle, rounded to a whole row, and err by at most about
+    ``100 / levels`` points (half the interval plus the rounding) plus the
+    sketch's ``100 / accuracy``: under half a point with the defaults.
     ``levels`` is a power of two so every level is an exact binary fraction.
 
     The per-group sketches are joined back by broadcast when their measured
