@@ -62,6 +62,7 @@ def test_zero_base_drops_the_row_for_every_horizon(spark):
 
 
 def test_pool_names_and_prefixes(spark):
+    # Codes and names are made up for the test.
     classes = [("600001", "stock"), ("600002", "stock"), ("830001", "stock"), ("430001", "stock"),
                ("900001", "stock"), ("000300", "index"), ("600003", "stock")]
     names = [("600001", "*ST甲", "stock"), ("600002", "乙退", "stock"), ("830001", "丙", "stock"),

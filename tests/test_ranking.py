@@ -97,3 +97,20 @@ def test_approx_ranks_of_the_given_tables(spark, data_root):
         a, e = F.col(f"a.rps{n}"), F.col(f"e.rps{n}")
         assert joined.filter(a.isNull() != e.isNull()).count() == 0
         assert joined.agg(F.max(F.abs(a - e))).first()[0] <= 1.0
+
+
+@pytest.mark.parametrize("variant", ["stock_strength", "stock_strength_clean"])
+def test_bucketed_ranks_of_the_given_tables(spark, data_root, variant):
+    import os
+
+    from relstrength.operators import stocks
+    from relstrength.sources.tables import MarketTables
+
+    from oracle import rows_of
+
+    tables = MarketTables(spark, os.path.join(data_root, "sf0.001"))
+    fn = getattr(stocks, variant)
+    window = fn(tables, rank_strategy="window").toPandas()
+    bucketed = fn(tables, rank_strategy="bucketed").toPandas()
+    assert len(window) > 0
+    assert rows_of(bucketed, 9) == rows_of(window, 9)
