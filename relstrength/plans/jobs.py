@@ -32,6 +32,9 @@ STOCK_STRENGTH = "stock_strength_daily"
 BLOCK_STRENGTH = "block_strength_daily"
 WATCH_LIST = "watch_list_daily"
 
+# Store note: the date up to which every derived table holds complete history.
+COMPLETE_THROUGH = "complete_through"
+
 KEYS = {
     BLOCK_DAILY: ["trade_date", "block_code"],
     STOCK_STRENGTH: ["trade_date", "symbol"],
@@ -111,12 +114,19 @@ def run_range(
     ``"store"`` only the range is computed (returns and highs still read the
     input bars before it), and block compounding and watch-list streaks read
     the earlier rows from the store: a daily run then ranks one day instead
-    of the whole history. It gives the same rows when the store holds the
-    derived tables' full history, as after a first backfill over all dates.
+    of the whole history. The store records how far its history is complete
+    (a run that starts at the first bar, or continues a complete history,
+    extends it); when it does not reach the bar before ``start``, the run
+    falls back to ``"inputs"``, so both give the same rows.
     """
     if history not in ("inputs", "store"):
         raise ValueError(f"unknown history source {history!r}")
-    from_store = history == "store" and store.exists(BLOCK_DAILY) and store.exists(STOCK_STRENGTH)
+    start, end = _date(start), _date(end)
+    complete_through = _complete_through(store)
+    before = tables.daily_bars.filter(F.col("date") < F.lit(start)).agg(F.max("date")).first()[0]
+    # Earlier rows come from the store only when its history is complete up to the bar before start.
+    continues = before is None or (complete_through is not None and complete_through >= before)
+    from_store = history == "store" and continues and store.exists(BLOCK_DAILY) and store.exists(STOCK_STRENGTH)
     dims = refresh_dimensions(tables, store)
     if from_store:
         _write(store, BLOCK_DAILY, block_daily(tables, start, end), start, end, replace)
@@ -136,9 +146,19 @@ def run_range(
         _write(store, WATCH_LIST, listed, start, end, replace, versions)
         stored = store.read_range(WATCH_LIST, start, end).filter(F.col("formula_version").isin(list(versions)))
         parts.append(_count_row(WATCH_LIST, stored))
+    if continues and not skip_watch_list:
+        # The derived tables now hold every row up to end, or up to the later end already recorded.
+        reach = end if complete_through is None else max(end, complete_through)
+        store.put_note(COMPLETE_THROUGH, reach.isoformat())
     return _report(parts)
 
 
+def _complete_through(store: TableStore) -> dt.date | None:
+    """The date up to which the store holds every derived row computed from the first bar on."""
+    note = store.get_note(COMPLETE_THROUGH)
+    return None if note is None else dt.date.fromisoformat(note)
+
+
 def daily_update(
     tables: MarketTables,
     store: TableStore,

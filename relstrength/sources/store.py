@@ -112,6 +112,19 @@ class TableStore:
     def _scan(self, name: str, path: str | None = None) -> DataFrame:
         return self.spark.read.schema(self.schema(name)).parquet(path or self.path(name))
 
+    # -- notes -----------------------------------------------------------------------
+    def put_note(self, key: str, value: str) -> None:
+        """Keeps a short text value in the store, such as how far its history is complete."""
+        text = self.spark.createDataFrame([(value,)], "s string").coalesce(1)
+        text.write.mode("overwrite").text(f"{self.root}/_notes/{key}")
+
+    def get_note(self, key: str) -> str | None:
+        path = f"{self.root}/_notes/{key}"
+        if not self._exists(path):
+            return None
+        row = self.spark.read.text(path).first()
+        return None if row is None else row[0]
+
     # -- reads -----------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
         df = self._scan(name)

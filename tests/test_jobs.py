@@ -59,6 +59,18 @@ def test_daily_runs_from_stored_history_equal_backfill(spark, small, scratch):
     jobs.backfill_range(small, bulk, first, days[-1], versions=["strict", "loose"])
     for name in TABLES:
         same(incremental.read(name), bulk.read(name))
+    assert incremental.get_note(jobs.COMPLETE_THROUGH) == days[-1].isoformat()
+
+
+def test_stored_history_mode_falls_back_when_history_is_partial(spark, small, scratch):
+    days = [r[0] for r in small.daily_bars.select("date").distinct().orderBy(F.desc("date")).limit(2).collect()]
+    partial, fresh = fresh_store(spark, scratch), fresh_store(spark, scratch)
+    jobs.backfill_range(small, partial, days[1], days[1])
+    assert partial.get_note(jobs.COMPLETE_THROUGH) is None
+    jobs.daily_update(small, partial, days[0], history="store")
+    jobs.daily_update(small, fresh, days[0])
+    for name in TABLES:
+        same(partial.read_range(name, days[0], days[0]), fresh.read_range(name, days[0], days[0]))
 
 
 def test_upsert_keeps_other_rows_and_replace_range_drops_stale(spark, small, scratch):
