@@ -35,8 +35,8 @@ def limit_up_status(daily_basics: DataFrame, symbol_classes: DataFrame, symbol_n
     )
 
 
-def limit_up_streak(status: DataFrame) -> DataFrame:
-    """Limit-up flag, the classic ``lianban_count`` and the true ``streak_days`` per stock-day.
+def _with_streaks(status: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``is_lu``, ``lianban_count`` and ``streak_days`` to each stock-day, carrying ``keep``.
 
     Each non-limit day opens a group; ``lianban_count`` numbers a limit day's
     position in its group counting that opening row, so it runs one high after
@@ -45,7 +45,10 @@ def limit_up_streak(status: DataFrame) -> DataFrame:
     """
     by_sym = Window.partitionBy("symbol").orderBy("trade_date")
     flagged = status.select(
-        "symbol", "trade_date", F.when(F.col("limit_status").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("is_lu")
+        "symbol",
+        "trade_date",
+        *keep,
+        F.when(F.col("limit_status").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("is_lu"),
     )
     grouped = flagged.withColumn(
         "grp", F.sum(F.lit(1) - F.col("is_lu")).over(by_sym.rowsBetween(Window.unboundedPreceding, 0))
@@ -56,7 +59,33 @@ def limit_up_streak(status: DataFrame) -> DataFrame:
     return grouped.select(
         "symbol",
         "trade_date",
+        *keep,
         F.col("is_lu").cast("int").alias("is_lu"),
         F.when(limit_day, position).otherwise(F.lit(0)).cast("bigint").alias("lianban_count"),
         F.when(limit_day, position - opened).otherwise(F.lit(0)).cast("int").alias("streak_days"),
     )
+
+
+def limit_up_streak(status: DataFrame) -> DataFrame:
+    """Limit-up flag, the classic ``lianban_count`` and the true ``streak_days`` per stock-day."""
+    return _with_streaks(status)
+
+
+# Columns of a limit-up day carried onto the board.
+BOARD_COLUMNS = ("name", "limit_status", "change_pct", "close", "turnover")
+
+
+def limit_up_board(status: DataFrame, industry: DataFrame) -> DataFrame:
+    """Per day, every stock at its limit with its streaks and industry label, longest streak first.
+
+    Streaks are counted over all of a stock's days before the limit days are
+    kept, so a run that started before a filtered range still counts in full.
+    ``industry`` holds one label per symbol and is broadcast only under the
+    row bound; stocks without a label keep a NULL ``industry``. Rows are
+    ordered by date, then ``streak_days`` descending, then symbol.
+    """
+    limit_days = _with_streaks(status, BOARD_COLUMNS).filter(F.col("is_lu") == F.lit(1)).drop("is_lu")
+    labels = industry.select("symbol", "industry")
+    return limit_days.join(broadcast_if_small(labels), "symbol", "left").orderBy(
+        "trade_date", F.col("streak_days").desc(), "symbol"
+    )

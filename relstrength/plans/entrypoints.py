@@ -232,6 +232,12 @@ def limit_up_streak(spark: SparkSession, root: str) -> DataFrame:
     return limits.limit_up_streak(limit_up_status(spark, root))
 
 
+def limit_up_board(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    status = limits.limit_up_status(t.daily_basics, t.symbol_classes, t.symbol_names)
+    return limits.limit_up_board(status, _labels(t))
+
+
 # -- reports ---------------------------------------------------------------------------
 def _report_inputs(spark: SparkSession, root: str, version: str = "strict"):
     t = _tables(spark, root)

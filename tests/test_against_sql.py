@@ -49,6 +49,7 @@ CHECKS = {
     "industry_labels": (ep.industry_labels, blocks_sql.INDUSTRY_LABELS_SQL),
     "limit_up_status": (ep.limit_up_status, limits_sql.LIMIT_UP_STATUS_SQL),
     "limit_up_streak": (ep.limit_up_streak, limits_sql.LIMIT_UP_STREAK_SQL),
+    "limit_up_board": (ep.limit_up_board, limits_sql.LIMIT_UP_BOARD_SQL),
     "day_board": (ep.day_board, reports_sql.DAY_BOARD_SQL),
     "board_sort_by": (ep.board_sort_by, reports_sql.BOARD_SORT_BY_SQL),
     "new_entries": (ep.new_entries, reports_sql.NEW_ENTRIES_SQL),
@@ -73,7 +74,8 @@ CHECKS = {
 ODD_CHECKS = [
     "clean_bars", "bar_quarantine", "adjusted_bars", "unadjusted_bars", "restated_bars", "stock_pool",
     "stock_pool_clean", "flagged_name_filter", "stock_strength", "stock_strength_clean", "watch_list_loose",
-    "list_runs", "block_member_quotes", "block_strength", "industry_labels", "limit_up_streak", "day_board",
+    "list_runs", "block_member_quotes", "block_strength", "industry_labels", "limit_up_streak", "limit_up_board",
+    "day_board",
     "list_exits",
 ]
 

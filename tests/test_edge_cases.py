@@ -209,6 +209,35 @@ def test_limit_up_streaks(spark):
     assert [r["streak_days"] for r in got] == [1, 2, 0, 1, 2, 0, 0, 1]
 
 
+
+def test_limit_up_board(spark):
+    # Made-up stocks and industries for the test.
+    flags = [1, 1, 0, 1]
+    t = market(
+        spark,
+        daily_basics=[basic("600001", day(i), 10.0, 10.0 if f else 1.0) for i, f in enumerate(flags)]
+        + [basic("300001", day(0), 10.0, 9.9), basic("300001", day(1), 10.0, 19.8),
+           basic("300001", day(1), 10.0, 19.8)],
+        symbol_classes=[("600001", "stock"), ("300001", "stock")],
+        symbol_names=[("600001", "Test A", "stock")],
+        block_info=[("881001", "tdx_research", "Beta", "BK1", None, 2),
+                    ("881002", "tdx_research", "Alpha", "BK2", None, 2),
+                    ("881003", "tdx_research", "Gamma", "BK3", None, 1)],
+        block_members=[("600001", "881001"), ("600001", "881002"), ("300001", "881003")],
+    )
+    status = limits.limit_up_status(t.daily_basics, t.symbol_classes, t.symbol_names)
+    board = limits.limit_up_board(status, blocks.industry_labels(t.block_info, t.block_members)).collect()
+    got = [(r["trade_date"], r["symbol"], r["lianban_count"], r["streak_days"], r["name"], r["industry"])
+           for r in board]
+    # 300001's non-limit first day opens its group, so its first limit day counts 2 in the classic count.
+    assert got == [
+        (day(0), "600001", 1, 1, "Test A", "Alpha / Beta"),
+        (day(1), "600001", 2, 2, "Test A", "Alpha / Beta"),
+        (day(1), "300001", 2, 1, None, None),
+        (day(3), "600001", 2, 1, "Test A", "Alpha / Beta"),
+    ]
+    assert {r["limit_status"] for r in board} == {"主板涨停", "创业涨停"}
+
 def test_round_half_away_from_zero(spark):
     df = spark.createDataFrame([(2.5,), (-2.5,), (0.125,), (-0.0001,)], "x double")
     got = [r[0] for r in df.select(round_half_away("x", 0), round_half_away("x", 2)).collect()]
