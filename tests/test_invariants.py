@@ -48,5 +48,9 @@ def test_input_order_and_partitioning_do_not_matter(spark, tables):
     same(stocks.stock_strength(shuffled), stocks.stock_strength(tables))
     same(blocks.block_strength(shuffled), blocks.block_strength(tables))
     lu = limits.limit_up_status(shuffled.daily_basics, shuffled.symbol_classes, shuffled.symbol_names)
-    same(limits.limit_up_streak(lu), limits.limit_up_streak(
-        limits.limit_up_status(tables.daily_basics, tables.symbol_classes, tables.symbol_names)))
+    lu_plain = limits.limit_up_status(tables.daily_basics, tables.symbol_classes, tables.symbol_names)
+    same(limits.limit_up_streak(lu), limits.limit_up_streak(lu_plain))
+    # The board's order is total (one row per stock-day), so the collected lists must match as they are.
+    board = limits.limit_up_board(lu, blocks.industry_labels(shuffled.block_info, shuffled.block_members))
+    plain = limits.limit_up_board(lu_plain, blocks.industry_labels(tables.block_info, tables.block_members))
+    assert board.collect() == plain.collect()
