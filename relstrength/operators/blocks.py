@@ -62,7 +62,8 @@ def pool_members(block_members: DataFrame, block_info: DataFrame, pool: DataFram
     )
 
 
-def _members(tables: MarketTables) -> DataFrame:
+def pool_block_members(tables: MarketTables) -> DataFrame:
+    """Distinct (symbol, block) pairs of the ranking pool's stocks in known blocks."""
     pool = stock_pool(tables.symbol_classes, tables.symbol_names)
     return pool_members(tables.block_members, tables.block_info, pool)
 
@@ -85,7 +86,7 @@ def member_quotes_from(basics: DataFrame, members: DataFrame) -> DataFrame:
 
 def block_member_quotes(tables: MarketTables, start_date=None, end_date=None) -> DataFrame:
     """One row per pool member pair and date with a basics row; change as stored."""
-    return member_quotes_from(_basics_between(tables, start_date, end_date), _members(tables))
+    return member_quotes_from(_basics_between(tables, start_date, end_date), pool_block_members(tables))
 
 
 def block_daily_from_quotes(quotes: DataFrame, block_info: DataFrame) -> DataFrame:
@@ -187,3 +188,37 @@ def industry_labels(block_info: DataFrame, block_members: DataFrame) -> DataFram
     return rows.groupBy(F.col("stock_symbol").alias("symbol")).agg(
         F.array_join(F.array_sort(F.collect_list("block_name")), " / ").alias("industry")
     )
+
+
+BLOCK_BOARD_COLUMNS = [
+    "trade_date", "block_code", "block_name", "block_type", "bkrps20", "block_pct_20d",
+    "member_count", "rising_count", "limit_up_count", "leader_symbol", "leader_name", "leader_rps20",
+]
+
+
+def block_strength_board(strength: DataFrame, stock_strength: DataFrame, members: DataFrame) -> DataFrame:
+    """Per day, every ranked block with its leading member stock, strongest 20-row rank first.
+
+    The leader is the member with the highest 20-bar stock rank that day, the
+    smallest symbol among ties. Members without a rank are no candidates, so a
+    block without a ranked member keeps NULL leader columns. The member-day
+    rows are reduced per block and day by a ``min`` over a struct, which Spark
+    combines map-side before the shuffle: a block holding most of the market
+    costs no single task more than its share. Rows are ordered by date, then
+    ``bkrps20`` descending with NULLs last, then block code.
+    """
+    ranked = stock_strength.filter(F.col("rps20").isNotNull()).select("trade_date", "symbol", "name", "rps20")
+    member_days = ranked.join(broadcast_if_small(members.select("symbol", "block_code")), "symbol", "inner")
+    best = F.min(F.struct((-F.col("rps20")).alias("neg_rps20"), F.col("symbol"), F.col("name"))).alias("lead")
+    leaders = member_days.groupBy("trade_date", "block_code").agg(best).select(
+        "trade_date",
+        "block_code",
+        F.col("lead.symbol").alias("leader_symbol"),
+        F.col("lead.name").alias("leader_name"),
+        (-F.col("lead.neg_rps20")).alias("leader_rps20"),
+    )
+    return (
+        strength.join(leaders, ["trade_date", "block_code"], "left")
+        .select(*BLOCK_BOARD_COLUMNS)
+        .orderBy("trade_date", F.col("bkrps20").desc_nulls_last(), "block_code")
+    )

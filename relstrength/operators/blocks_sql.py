@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB, input tables as views) for block membership and strength."""
 
-from relstrength.operators.stocks_sql import POOL_CTE
+from relstrength.operators.stocks_sql import POOL_CTE, STOCK_STRENGTH_SQL
 
 BLOCK_DAILY_CTES = POOL_CTE + """,
 members AS (
@@ -93,3 +93,21 @@ FROM block_members m JOIN block_info i ON i.block_code = m.block_code
 WHERE i.block_type = 'tdx_research' AND i.block_level = 2
 GROUP BY m.stock_symbol
 """
+
+BLOCK_STRENGTH_BOARD_SQL = "WITH bs AS (" + BLOCK_STRENGTH_SQL + "),\nss AS (" + STOCK_STRENGTH_SQL + """),
+members AS (
+    SELECT DISTINCT stock_symbol AS symbol, block_code FROM block_members
+    WHERE block_code IN (SELECT block_code FROM block_info)
+),
+leaders AS (
+    SELECT ss.trade_date, m.block_code, ss.symbol, ss.name, ss.rps20,
+           row_number() OVER (PARTITION BY ss.trade_date, m.block_code ORDER BY ss.rps20 DESC, ss.symbol) AS rn
+    FROM ss JOIN members m ON m.symbol = ss.symbol
+    WHERE ss.rps20 IS NOT NULL
+)
+SELECT bs.trade_date, bs.block_code, bs.block_name, bs.block_type, bs.bkrps20, bs.block_pct_20d,
+       bs.member_count, bs.rising_count, bs.limit_up_count,
+       l.symbol AS leader_symbol, l.name AS leader_name, l.rps20 AS leader_rps20
+FROM bs LEFT JOIN leaders l ON l.trade_date = bs.trade_date AND l.block_code = bs.block_code AND l.rn = 1
+ORDER BY bs.trade_date, bs.bkrps20 DESC NULLS LAST, bs.block_code
+"""

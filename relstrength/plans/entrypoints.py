@@ -218,6 +218,11 @@ def block_strength_true50(spark: SparkSession, root: str) -> DataFrame:
     return blocks.block_strength(_tables(spark, root), true_50=True)
 
 
+def block_strength_board(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return blocks.block_strength_board(blocks.block_strength(t), _strength_all(t), blocks.pool_block_members(t))
+
+
 def industry_labels(spark: SparkSession, root: str) -> DataFrame:
     return _labels(_tables(spark, root))
 

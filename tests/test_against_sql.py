@@ -46,6 +46,7 @@ CHECKS = {
     "block_compound_returns": (ep.block_compound_returns, blocks_sql.BLOCK_COMPOUND_RETURNS_SQL),
     "block_strength": (ep.block_strength, blocks_sql.BLOCK_STRENGTH_SQL),
     "block_strength_true50": (ep.block_strength_true50, blocks_sql.BLOCK_STRENGTH_TRUE50_SQL),
+    "block_strength_board": (ep.block_strength_board, blocks_sql.BLOCK_STRENGTH_BOARD_SQL),
     "industry_labels": (ep.industry_labels, blocks_sql.INDUSTRY_LABELS_SQL),
     "limit_up_status": (ep.limit_up_status, limits_sql.LIMIT_UP_STATUS_SQL),
     "limit_up_streak": (ep.limit_up_streak, limits_sql.LIMIT_UP_STREAK_SQL),
@@ -74,7 +75,7 @@ CHECKS = {
 ODD_CHECKS = [
     "clean_bars", "bar_quarantine", "adjusted_bars", "unadjusted_bars", "restated_bars", "stock_pool",
     "stock_pool_clean", "flagged_name_filter", "stock_strength", "stock_strength_clean", "watch_list_loose",
-    "list_runs", "block_member_quotes", "block_strength", "industry_labels", "limit_up_streak", "limit_up_board",
+    "list_runs", "block_member_quotes", "block_strength", "block_strength_board", "industry_labels", "limit_up_streak", "limit_up_board",
     "day_board",
     "list_exits",
 ]

@@ -238,6 +238,32 @@ def test_limit_up_board(spark):
     ]
     assert {r["limit_status"] for r in board} == {"主板涨停", "创业涨停"}
 
+
+def test_block_strength_board_leaders(spark):
+    # Made-up blocks, stocks and ranks for the test.
+    strength = spark.createDataFrame(
+        [(D0, "B1", "One", "t", 50.0, 1.0, 3, 1, 0), (D0, "B2", "Two", "t", 100.0, 2.0, 2, 2, 1),
+         (D0, "B3", "Three", "t", None, None, 1, 0, 0), (day(1), "B1", "One", "t", 0.0, -1.0, 3, 0, 0)],
+        "trade_date date, block_code string, block_name string, block_type string, bkrps20 double, "
+        "block_pct_20d double, member_count int, rising_count int, limit_up_count int",
+    )
+    ranks = spark.createDataFrame(
+        [(D0, "s1", "A", 80.0), (D0, "s2", "B", 90.0), (D0, "s3", "C", 90.0), (D0, "s4", "D", None),
+         (day(1), "s1", "A", 10.0), (day(1), "s2", "B", None)],
+        "trade_date date, symbol string, name string, rps20 double",
+    )
+    members = spark.createDataFrame(
+        [("s1", "B1"), ("s2", "B1"), ("s3", "B1"), ("s1", "B2"), ("s4", "B3")], "symbol string, block_code string")
+    got = [(r["trade_date"], r["block_code"], r["leader_symbol"], r["leader_name"], r["leader_rps20"])
+           for r in blocks.block_strength_board(strength, ranks, members).collect()]
+    # s2 and s3 tie at 90 in B1: the smaller symbol leads; B3's only member has no rank.
+    assert got == [
+        (D0, "B2", "s1", "A", 80.0),
+        (D0, "B1", "s2", "B", 90.0),
+        (D0, "B3", None, None, None),
+        (day(1), "B1", "s1", "A", 10.0),
+    ]
+
 def test_round_half_away_from_zero(spark):
     df = spark.createDataFrame([(2.5,), (-2.5,), (0.125,), (-0.0001,)], "x double")
     got = [r[0] for r in df.select(round_half_away("x", 0), round_half_away("x", 2)).collect()]
