@@ -124,6 +124,12 @@ SELECT trade_date, symbol, pct_50d AS pct_nd, rps50 AS rps FROM strength
 """
 
 STOCK_STRENGTH_SQL = "WITH " + strength_ctes() + " SELECT * FROM strength"
+# Strength rows of the default backfill range (24 months up to the latest bar); windows read all history.
+STOCK_STRENGTH_RANGE_SQL = "WITH " + strength_ctes() + """
+SELECT * FROM strength
+WHERE trade_date >= (SELECT CAST(max(date) - INTERVAL 24 MONTH AS DATE) FROM daily_bars)
+  AND trade_date <= (SELECT max(date) FROM daily_bars)
+"""
 STOCK_STRENGTH_CLEAN_SQL = "WITH " + strength_ctes(CLEAN_POOL_CTE, nulls_first=True) + " SELECT * FROM strength"
 
 TRADING_CALENDAR_SQL = "WITH " + strength_ctes() + """

@@ -126,6 +126,13 @@ def stock_strength_panel(spark: SparkSession, root: str) -> DataFrame:
     return stocks.stock_strength(_tables(spark, root))
 
 
+def stock_strength_range(spark: SparkSession, root: str) -> DataFrame:
+    """Strength rows of the default backfill range; returns and highs read all earlier bars."""
+    t = _tables(spark, root)
+    start, end = jobs.resolve_range(t)
+    return stocks.stock_strength(t, start, end)
+
+
 def stock_strength_clean(spark: SparkSession, root: str) -> DataFrame:
     return stocks.stock_strength_clean(_tables(spark, root))
 

@@ -33,6 +33,7 @@ CHECKS = {
     "strength_rank": (ep.strength_rank, stocks_sql.STRENGTH_RANK_SQL),
     "stock_strength": (ep.stock_strength, stocks_sql.STOCK_STRENGTH_SQL),
     "stock_strength_clean": (ep.stock_strength_clean, stocks_sql.STOCK_STRENGTH_CLEAN_SQL),
+    "stock_strength_range": (ep.stock_strength_range, stocks_sql.STOCK_STRENGTH_RANGE_SQL),
     "trading_calendar": (ep.trading_calendar, stocks_sql.TRADING_CALENDAR_SQL),
     "screen_strict": (ep.screen_strict, stocks_sql.SCREEN_STRICT_SQL),
     "screen_loose": (ep.screen_loose, stocks_sql.SCREEN_LOOSE_SQL),
