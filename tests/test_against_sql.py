@@ -75,10 +75,9 @@ CHECKS = {
 
 ODD_CHECKS = [
     "clean_bars", "bar_quarantine", "adjusted_bars", "unadjusted_bars", "restated_bars", "stock_pool",
-    "stock_pool_clean", "flagged_name_filter", "stock_strength", "stock_strength_clean", "watch_list_loose",
-    "list_runs", "block_member_quotes", "block_strength", "block_strength_board", "industry_labels", "limit_up_streak", "limit_up_board",
-    "day_board",
-    "list_exits",
+    "stock_pool_clean", "flagged_name_filter", "stock_strength", "stock_strength_clean",
+    "stock_strength_range", "watch_list_loose", "list_runs", "block_member_quotes", "block_strength",
+    "block_strength_board", "industry_labels", "limit_up_streak", "limit_up_board", "day_board", "list_exits",
 ]
 
 
