@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from relstrength.functions.lineage import materialize
+from relstrength.functions.lineage import materialize, shared_folder
 
 MONTH = "month"
 
@@ -235,11 +235,5 @@ class TableStore:
 
 
 def session_store(spark: SparkSession, name: str = "relstrength-store") -> TableStore:
-    """A fresh store inside the session's checkpoint folder (shared by the cluster).
-
-    Raises when the session names no checkpoint folder.
-    """
-    ckpt = spark.sparkContext.getCheckpointDir()
-    if not ckpt:
-        raise RuntimeError("set a checkpoint folder (spark.checkpoint.dir) shared by the cluster")
-    return TableStore(spark, f"{ckpt.rstrip('/')}/{name}-{uuid.uuid4().hex}")
+    """A fresh store inside the session's checkpoint folder, which the cluster shares."""
+    return TableStore(spark, f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}")
