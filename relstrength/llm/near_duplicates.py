@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from relstrength.functions.lineage import Workspace
 from relstrength.llm.components import components
+from relstrength.llm.sieve import likely_in
 from relstrength.llm.words import BLANK_SEPARATED, hashed_words, mixed, shingle_hashes
 
 #: A pair at the threshold of 0.8 shares no band with a probability of 4 in 10 million.
@@ -182,8 +183,7 @@ def duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: F.struct(F.least(home, o).alias("i"), F.greatest(home, o).alias("j")))
     candidates = work.save(candidates.select("node", "band", F.explode(pairs).alias("at")).select("node", "band", "at.i", "at.j"), "candidates")
 
-    wanted = candidates.select(F.col("node").alias("doc_id")).distinct()
-    texts = own.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(shingle), "node long, shingles binary")
+    texts = likely_in(own, "doc_id", candidates.select("node")).mapInArrow(_sets(shingle), "node long, shingles binary")
     compared = candidates.join(texts, "node").repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
     links = compared.select("band", "i", "j", "node", "shingles").mapInArrow(_compare(percent), "u long, v long")
     groups = components(links, work)
