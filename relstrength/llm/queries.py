@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relstrength.llm import decontamination, mixing, near_duplicates, quality, repeated_lines, shards, surrogates, token_counts, token_files
+from relstrength.llm import decontamination, mixing, near_duplicates, quality, repeated_lines, repeated_spans, shards, surrogates, token_counts, token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,6 +64,12 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.token_files(docs, vocabulary("word_bpe_49k.json"), end_id=1)
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document earlier text repeats, and a digest of the remaining bytes."""
+    found = repeated_spans.without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "rest.n_bytes", "rest.n_removed", "rest.n_spans", F.sha2("rest.text", 256).alias("kept_sha256"))
+
+
 def balanced_shards(spark: SparkSession, folder: str, n_shards: int = 16) -> DataFrame:
     """Sixteen shards near equal in bytes, alike documents together."""
     found = shards.shard_of(_table(spark, folder, "documents"), n_shards)

@@ -9,9 +9,9 @@ import pyarrow as pa
 BLANKS = b" \t\n\x0b\x0c\r"
 
 _BLOCK = 1 << 19
-_FACTOR = 0x9E3779B97F4A7C15
-_INVERSE = pow(_FACTOR, -1, 1 << 64)
-_BYTE_VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 1 << 64)
+BYTE_VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -87,9 +87,9 @@ def hashed_words(texts: pa.Array, word_bytes: np.ndarray, lower: bool = True) ->
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + _BLOCK, side="right")))
         lo, hi = int(starts[i]), int(ends[j - 1])
         sums = np.zeros(hi - lo + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[data[lo:hi]] * power_table(_FACTOR, hi - lo), out=sums[1:])
+        np.cumsum(BYTE_VALUES[data[lo:hi]] * power_table(FACTOR, hi - lo), out=sums[1:])
         first = starts[i:j] - lo
-        hashes[i:j] = (sums[ends[i:j] - lo] - sums[first]) * power_table(_INVERSE, hi - lo)[first]
+        hashes[i:j] = (sums[ends[i:j] - lo] - sums[first]) * power_table(INVERSE, hi - lo)[first]
         i = j
     return mixed(hashes), np.searchsorted(starts, offsets)
 
@@ -102,5 +102,5 @@ def shingle_hashes(words: np.ndarray, k: int) -> np.ndarray:
     n = len(words) - k + 1
     out = np.full(n, k, dtype=np.uint64)
     for i in range(k):
-        out = mixed(out * np.uint64(_FACTOR) + words[i : i + n])
+        out = mixed(out * np.uint64(FACTOR) + words[i : i + n])
     return out
