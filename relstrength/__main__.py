@@ -30,10 +30,10 @@ def parse_args(argv: Sequence[str]) -> argparse.Namespace:
     p.add_argument("--start", help="backfill: first date (default: two years before the end)")
     p.add_argument("--end", help="backfill: last date (default: latest bar date)")
     p.add_argument("--versions", default="strict", help="comma-separated watch-list versions, e.g. strict,loose")
-    p.add_argument("--skip-watch-list", action="store_true", help="daily: do not compute the watch list")
+    p.add_argument("--skip-watch-list", action="store_true", help="do not compute the watch list")
+    p.add_argument("--max-members", type=int, default=jobs.DEFAULT_MAX_MEMBERS, help="leave out block-days with more quoted members")
     p.add_argument("--replace", action="store_true", help="backfill: delete stored rows in range that no longer qualify")
-    p.add_argument("--from-store", action="store_true",
-                   help="compute only the range; read earlier block days and strength from a store holding full history")
+    p.add_argument("--recompute", action="store_true", help="compute all history anew instead of reading earlier days from the store")
     s, lo = DEFAULT_SCREENS.strict, DEFAULT_SCREENS.loose
     p.add_argument("--strict", nargs=4, type=float, metavar=("RPS50", "RPS120", "RPS250", "RATIO"),
                    default=[s.rps50_min, s.rps120_min, s.rps250_min, s.hhv_ratio_min])
@@ -49,10 +49,10 @@ def run(spark: SparkSession, argv: Sequence[str]):
     screens = ScreenConfig(strict=StrictScreen(*a.strict), loose=LooseScreen(*a.loose))
     if a.job == "dimensions":
         return jobs.refresh_dimensions(tables, store)
-    history = "store" if a.from_store else "inputs"
+    history = "inputs" if a.recompute else "store"
     if a.job == "daily":
-        return jobs.daily_update(tables, store, a.date, versions, screens, a.skip_watch_list, history)
-    return jobs.backfill_range(tables, store, a.start, a.end, versions, screens, a.replace, history)
+        return jobs.daily_update(tables, store, a.date, versions, screens, a.skip_watch_list, history, a.max_members)
+    return jobs.backfill_range(tables, store, a.start, a.end, versions, screens, a.replace, history, a.skip_watch_list, a.max_members)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

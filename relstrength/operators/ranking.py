@@ -236,11 +236,10 @@ def approx_rank_percent(
     the sketches map-side). A row's rank is then looked up in its group's
     sketch: ``c`` sketch values lie strictly below it, so the number of rows
     below it lies in ``[c * n / levels, (c + 1) * n / levels)`` and the
-    smallest whole number there is taken. That interval is narrower than one
-    row when ``n < levels``, so small groups rank exactly; larger ones take
-    the interval's middle, rounded to a whole row, and err by at most about
-    ``100 / levels`` points (half the interval plus the rounding) plus the
-    sketch's ``100 / accuracy``: under half a point with the defaults.
+    smallest whole number there is taken, for groups of any size. The interval
+    is ``100 / levels`` points wide, which with the sketch's ``100 / accuracy``
+    bounds the error: under half a point with the defaults, and none where the
+    interval is narrower than one row.
     ``levels`` is a power of two so every level is an exact binary fraction.
 
     The per-group sketches are joined back by broadcast when their measured
@@ -267,11 +266,7 @@ def approx_rank_percent(
         v, n = F.col(value).cast("double"), F.col(f"_n{i}").cast("double")
         below = _count_below(F.col(f"_q{i}"), F.col(f"_c{i}"), v)
         width = n / F.lit(float(levels))
-        # Under one row wide, the interval holds exactly one whole number; wider, take its middle.
-        smaller = F.when(n < F.lit(float(levels)), F.ceil(below * width)).otherwise(
-            F.round((below + F.lit(0.5)) * width)
-        )
-        smaller = F.least(smaller.cast("double"), n - F.lit(1.0))
+        smaller = F.least(F.ceil(below * width).cast("double"), n - F.lit(1.0))
         score = F.when(n <= F.lit(1.0), F.lit(0.0)).otherwise(F.lit(100.0) * smaller / (n - F.lit(1.0)))
         scores.append(F.when(v.isNotNull(), score).alias(name))
     helper = [c for i in range(len(specs)) for c in (f"_n{i}", f"_q{i}", f"_c{i}")]

@@ -8,6 +8,7 @@ membership are joined with size-checked broadcasts.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -190,3 +191,10 @@ def day_report(
     entries = new_entries(watch, labels, trade_date, version)
     exits = list_exits(watch, labels, trade_date, version)
     return DayReport(board, entries, exits, board_summary_from(board, entries, exits))
+
+
+def in_sections(report: DayReport) -> DataFrame:
+    """All four parts as one frame: a ``section`` column first, columns that a part lacks null."""
+    parts = {"board": report.board, "entries": report.entries, "exits": report.exits, "summary": report.summary}
+    named = [df.select(F.lit(name).alias("section"), "*") for name, df in parts.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)

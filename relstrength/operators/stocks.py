@@ -41,10 +41,11 @@ def restrict_to_pool(quotes: DataFrame, pool: DataFrame, pool_rows: int) -> Data
 def pool_quotes(tables: MarketTables, pool: DataFrame, pool_rows: int, end_date=None) -> DataFrame:
     """Adjusted pool bars in panel column names, up to ``end_date``.
 
-    The pool filters each input before deduplication and attaches names after.
+    The pool joins after deduplication, when a symbol has one row a day: raw
+    deliveries are only ever grouped by (symbol, date), so a symbol that was
+    re-sent many times never meets in one task.
     """
-    symbols = broadcast_counted(pool.select("symbol"), pool_rows, DEFAULT_BROADCAST_ROWS)
-    quotes = restrict_to_pool(adjusted_quotes(tables, end_date, symbols), pool, pool_rows)
+    quotes = restrict_to_pool(adjusted_quotes(tables, end_date), pool, pool_rows)
     return quotes.select(
         "symbol",
         F.col("date").alias("trade_date"),

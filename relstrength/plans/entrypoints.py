@@ -298,8 +298,10 @@ def recent_list_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def day_report(spark: SparkSession, root: str) -> DataFrame:
+    """The latest list day's board, entries, exits and summary; ``section`` tells them apart."""
     t, watch, day = _report_inputs(spark, root)
-    return reports.day_report(watch, _labels(t), t.block_info, t.block_members, day).board
+    report = reports.day_report(watch, _labels(t), t.block_info, t.block_members, day)
+    return reports.in_sections(report)
 
 
 def export_board_csv(spark: SparkSession, root: str) -> DataFrame:

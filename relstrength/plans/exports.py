@@ -36,6 +36,15 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+#: Keeps values as they are: outer spaces, quotes, and empty text apart from null.
+CSV_FORMAT = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "escape": '"',
+}
+
+
 def export_board_csv(board: DataFrame, folder: str, trade_date, version: str = "strict") -> str:
     """Writes the board, in position order, as one UTF-8 CSV with English headers.
 
@@ -55,7 +64,7 @@ def export_board_csv(board: DataFrame, folder: str, trade_date, version: str = "
         board.coalesce(1)
         .sortWithinPartitions("position")
         .write.mode("overwrite")
-        .option("header", True)
+        .options(**CSV_FORMAT)
         .option("encoding", "UTF-8")
         .option("dateFormat", "yyyy-MM-dd")
         .csv(scratch)
@@ -69,5 +78,5 @@ def export_board_csv(board: DataFrame, folder: str, trade_date, version: str = "
 
 
 def read_board_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Reads an exported board back with its declared column types."""
-    return spark.read.schema(BOARD_CSV_SCHEMA).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    """Reads an exported board back with its declared column types; only an unquoted empty cell is null."""
+    return spark.read.schema(BOARD_CSV_SCHEMA).options(**CSV_FORMAT).option("nullValue", "\0").option("dateFormat", "yyyy-MM-dd").csv(path)

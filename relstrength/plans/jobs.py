@@ -9,6 +9,7 @@ run equal to one backfill over the same days, and a re-run change nothing.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
@@ -56,9 +57,18 @@ def default_date_range(daily_bars: DataFrame) -> DataFrame:
 
 
 def resolve_range(tables: MarketTables, start=None, end=None) -> tuple[dt.date, dt.date]:
-    """Fills a missing bound from the default range; fails when there are no bars."""
-    row = default_date_range(tables.daily_bars).first()
-    return (row["start_date"] if start is None else _date(start)), (row["end_date"] if end is None else _date(end))
+    """Fills a missing bound: the end is the latest bar date, the start 24 months before the end."""
+    if end is None:
+        end = default_date_range(tables.daily_bars).first()["end_date"]
+    end = _date(end)
+    if start is None:
+        month = end.year * 12 + end.month - 1 - DEFAULT_BACKFILL_MONTHS
+        last = calendar.monthrange(month // 12, month % 12 + 1)[1]
+        start = dt.date(month // 12, month % 12 + 1, min(end.day, last))
+    start = _date(start)
+    if start > end:
+        raise ValueError(f"the range starts on {start}, after its end {end}")
+    return start, end
 
 
 def _date(v) -> dt.date:
@@ -117,7 +127,8 @@ def run_range(
     of the whole history. The store records how far its history is complete
     (a run that starts at the first bar, or continues a complete history,
     extends it); when it does not reach the bar before ``start``, the run
-    falls back to ``"inputs"``, so both give the same rows.
+    falls back to ``"inputs"``. Both give the same rows unless an earlier bar
+    was corrected since it was stored: then start the range at that bar.
     """
     if history not in ("inputs", "store"):
         raise ValueError(f"unknown history source {history!r}")
@@ -166,11 +177,14 @@ def daily_update(
     versions: Sequence[str] = DEFAULT_VERSIONS,
     screens: ScreenConfig = DEFAULT_SCREENS,
     skip_watch_list: bool = False,
-    history: str = "inputs",
+    history: str = "store",
+    max_members: int = DEFAULT_MAX_MEMBERS,
 ) -> DataFrame:
     """The end-of-day job for one date, by default the latest bar date; see :func:`run_range` for ``history``."""
     _, end = resolve_range(tables, None, trade_date)
-    return run_range(tables, store, end, end, versions, screens, skip_watch_list, history=history)
+    return run_range(
+        tables, store, end, end, versions, screens, skip_watch_list, max_members=max_members, history=history
+    )
 
 
 def backfill_range(
@@ -182,10 +196,12 @@ def backfill_range(
     screens: ScreenConfig = DEFAULT_SCREENS,
     replace: bool = False,
     history: str = "inputs",
+    skip_watch_list: bool = False,
+    max_members: int = DEFAULT_MAX_MEMBERS,
 ) -> DataFrame:
-    """Rebuilds every derived table over a range, by default the two years to the latest bar."""
+    """Rebuilds every derived table over a range, by default the two years up to its end."""
     start, end = resolve_range(tables, start_date, end_date)
-    return run_range(tables, store, start, end, versions, screens, replace=replace, history=history)
+    return run_range(tables, store, start, end, versions, screens, skip_watch_list, replace, max_members, history)
 
 
 def rows_in_range(store: TableStore, start, end, versions: Sequence[str] = DEFAULT_VERSIONS) -> DataFrame:

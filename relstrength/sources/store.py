@@ -1,21 +1,17 @@
 """Stored tables on Parquet: keyed upserts, full replacement and range replacement.
 
-Dated tables are partitioned by month (``month = yyyymm``), so a daily run
-rewrites one partition and a range run only the months it touches. Parquet has
-no MERGE and a table cannot be overwritten while it is read, so an upsert
-stages the merged partitions under the store's ``_staging`` folder, then
-swaps them in with a dynamic partition overwrite. When a range replacement
-leaves a month with no rows, which a dynamic overwrite cannot express, the
-whole table is staged and overwritten instead. Each step can be repeated
-after a failure: the staged copy is rebuilt from the table as it is. The
-store deletes nothing by hand except the staging folders it creates.
+Dated tables are split by month, so a daily run writes one month and a range run
+only the months it touches. Parquet has no MERGE, and readers must never see a
+half-written table: every write goes to a fresh folder, and a small state file
+then names the folders that make up the table. The state with the highest number
+counts. A write that fails midway leaves the table as it was, and folders that no
+state names any more stay on disk until the owner of the store removes them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 import uuid
 from collections.abc import Sequence
 
@@ -66,9 +62,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._schemas: dict[str, StructType] = {}
 
-    # -- file system -----------------------------------------------------------------
+    # -- table states ----------------------------------------------------------------
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
@@ -78,39 +73,64 @@ class TableStore:
         fs, p = self._fs_path(path)
         return bool(fs.exists(p))
 
-    def _remove_staging(self, path: str) -> None:
-        """Deletes a staging folder this store created in the current call."""
-        fs, p = self._fs_path(path)
-        if fs.exists(p):
-            fs.delete(p, True)
-
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def exists(self, name: str) -> bool:
-        return self._exists(os.path.join(self.path(name), "_SUCCESS"))
-
-    def _staging(self, name: str) -> str:
-        return f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
+    def _state_numbers(self, name: str) -> list[int]:
+        fs, folder = self._fs_path(f"{self.path(name)}/states")
+        if not fs.exists(folder):
+            return []
+        names = [f.getPath().getName() for f in fs.listStatus(folder)]
+        return sorted(int(n.removesuffix(".json")) for n in names if n.endswith(".json"))
+
+    def _state(self, name: str) -> dict | None:
+        """The table's schema, and the folder of each month (or of the whole table, under "")."""
+        numbers = self._state_numbers(name)
+        if not numbers:
+            return None
+        fs, p = self._fs_path(f"{self.path(name)}/states/{numbers[-1]}.json")
+        stream = fs.open(p)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _switch(self, name: str, schema: StructType, parts: dict[str, str]) -> DataFrame:
+        """Makes ``parts`` the table, in one rename; fails if another writer was faster."""
+        number = (self._state_numbers(name) or [0])[-1] + 1
+        fs, fresh = self._fs_path(f"{self.path(name)}/states/{uuid.uuid4().hex}.new")
+        stream = fs.create(fresh, False)
+        stream.write(bytearray(json.dumps({"schema": schema.jsonValue(), "parts": parts}).encode()))
+        stream.close()
+        _, target = self._fs_path(f"{self.path(name)}/states/{number}.json")
+        if fs.exists(target) or not fs.rename(fresh, target):
+            raise OSError(f"{name} was written by another run meanwhile")
+        return self.read(name)
 
-    # -- schemas ---------------------------------------------------------------------
-    def _schema_path(self, name: str) -> str:
-        # Spark's file readers skip paths starting with an underscore.
-        return f"{self.path(name)}/_schema"
+    def _write(self, name: str, rows: DataFrame, date_col: str | None) -> dict[str, str]:
+        """Writes rows to a fresh folder; returns the folder of each month in it."""
+        folder = f"data-{uuid.uuid4().hex}"
+        target = f"{self.path(name)}/{folder}"
+        if date_col is None:
+            rows.write.parquet(target)
+            return {"": folder}
+        _sized(rows.withColumn(MONTH, month_of(date_col)), date_col).write.partitionBy(MONTH).parquet(target)
+        fs, p = self._fs_path(target)
+        months = [f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()]
+        return {m.removeprefix(f"{MONTH}="): f"{folder}/{m}" for m in months if m.startswith(f"{MONTH}=")}
 
-    def _save_schema(self, name: str, schema: StructType) -> None:
-        """Keeps the table's schema beside its files, so a table with no rows still reads."""
-        self._schemas[name] = schema
-        text = self.spark.createDataFrame([(schema.json(),)], "s string").coalesce(1)
-        text.write.mode("overwrite").text(self._schema_path(name))
+    def exists(self, name: str) -> bool:
+        return bool(self._state_numbers(name))
 
     def schema(self, name: str) -> StructType:
-        if name not in self._schemas:
-            self._schemas[name] = StructType.fromJson(json.loads(self.spark.read.text(self._schema_path(name)).first()[0]))
-        return self._schemas[name]
+        return StructType.fromJson(self._state(name)["schema"])
 
-    def _scan(self, name: str, path: str | None = None) -> DataFrame:
-        return self.spark.read.schema(self.schema(name)).parquet(path or self.path(name))
+    def _scan(self, name: str, state: dict, months: Sequence[int] | None = None) -> DataFrame:
+        """The stored rows, or those of some months."""
+        schema = StructType.fromJson(state["schema"])
+        wanted = None if months is None else {str(m) for m in months}
+        folders = [f"{self.path(name)}/{f}" for m, f in sorted(state["parts"].items()) if wanted is None or m in wanted]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
     # -- notes -----------------------------------------------------------------------
     def put_note(self, key: str, value: str) -> None:
@@ -127,8 +147,10 @@ class TableStore:
 
     # -- reads -----------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
-        df = self._scan(name)
-        return df.drop(MONTH) if MONTH in df.columns else df
+        state = self._state(name)
+        if state is None:
+            raise FileNotFoundError(self.path(name))
+        return self._scan(name, state)
 
     def read_or_empty(self, name: str, schema) -> DataFrame:
         """The stored table, or no rows of ``schema`` when nothing was stored yet."""
@@ -137,19 +159,14 @@ class TableStore:
         return self.spark.createDataFrame([], schema)
 
     def read_range(self, name: str, start, end, date_col: str = "trade_date") -> DataFrame:
-        """Rows dated in [start, end]; the month filter prunes partitions."""
-        df = self._scan(name)
-        months = months_between(start, end)
-        df = df.filter(F.col(MONTH).between(months[0], months[-1]))
-        df = df.filter(F.col(date_col).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-        return df.drop(MONTH)
+        """Rows dated in [start, end]; only their months are read."""
+        rows = self._scan(name, self._state(name), months_between(start, end))
+        return rows.filter(F.col(date_col).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
     # -- writes ----------------------------------------------------------------------
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Empties the table and refills it; ``rows`` must not read this table."""
-        rows.write.mode("overwrite").parquet(self.path(name))
-        self._save_schema(name, rows.schema)
-        return self.read(name)
+        """Empties the table and refills it in one step."""
+        return self._switch(name, rows.schema, self._write(name, rows, None))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], date_col: str | None = "trade_date"):
         """Inserts ``rows``, replacing stored rows with the same key; all other rows stay."""
@@ -169,9 +186,7 @@ class TableStore:
     ):
         """Makes the stored rows dated in [start, end] (of ``versions``, if given) equal ``rows``.
 
-        Rows outside the range, or of other versions, are kept. Months left
-        empty are dropped explicitly, since a dynamic overwrite without rows
-        for a partition leaves it untouched.
+        Rows outside the range, or of other versions, are kept.
         """
         stale = F.col(date_col).between(F.lit(start).cast("date"), F.lit(end).cast("date"))
         if versions is not None:
@@ -179,21 +194,16 @@ class TableStore:
         return self._merge(name, rows, key, date_col, (stale, months_between(start, end)))
 
     def _merge(self, name, rows: DataFrame, key, date_col, stale, latest_by: str | None = None) -> DataFrame:
-        target = self.path(name)
-        new = rows.withColumn(MONTH, month_of(date_col)) if date_col else rows
-        if not self.exists(name):
-            writer = _sized(new, date_col).write.mode("overwrite")
-            (writer.partitionBy(MONTH) if date_col else writer).parquet(target)
-            self._save_schema(name, new.schema)
-            return self.read(name)
+        state = self._state(name)
+        if state is None:
+            return self._switch(name, rows.schema, self._write(name, rows, date_col))
         # The rows are read twice below (their months, then the merge): compute them once.
-        new = materialize(new)
-        old = self._scan(name)
+        new = materialize(rows)
+        touched = None
         if date_col:
-            touched = {r[0] for r in new.select(MONTH).distinct().collect()}
-            if stale is not None:
-                touched |= set(stale[1])
-            old = old.filter(F.col(MONTH).isin(sorted(touched)))
+            touched = {r[0] for r in new.select(month_of(date_col)).distinct().collect()}
+            touched |= set(stale[1]) if stale is not None else set()
+        old = self._scan(name, state, touched)
         if stale is not None:
             old = old.filter(~stale[0])
         if latest_by is None:
@@ -203,29 +213,8 @@ class TableStore:
             pick = F.max_by(F.struct(*rest), latest_by).alias("_row")
             both = old.unionByName(new.select(*old.columns))
             merged = both.groupBy(*key).agg(pick).select(*key, *[F.col(f"_row.{c}").alias(c) for c in rest])
-        staging = self._staging(name)
-        writer = _sized(merged, date_col).write.mode("overwrite")
-        (writer.partitionBy(MONTH) if date_col else writer).parquet(staging)
-        staged = self._scan(name, staging)
-        if date_col:
-            kept = {r[0] for r in staged.select(MONTH).distinct().collect()}
-            if touched - kept:
-                # Some month is left empty: stage the untouched months too and replace the table.
-                whole = self._staging(name)
-                rest = self._scan(name).filter(~F.col(MONTH).isin(sorted(touched)))
-                whole_rows = _sized(rest.unionByName(staged.select(*rest.columns)), date_col)
-                whole_rows.write.mode("overwrite").partitionBy(MONTH).parquet(whole)
-                self._scan(name, whole).write.mode("overwrite").partitionBy(MONTH).parquet(target)
-                self._save_schema(name, self.schema(name))
-                self._remove_staging(whole)
-            else:
-                staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(
-                    target
-                )
-        else:
-            staged.write.mode("overwrite").parquet(target)
-        self._remove_staging(staging)
-        return self.read(name)
+        untouched = {m: f for m, f in state["parts"].items() if touched is not None and int(m) not in touched}
+        return self._switch(name, StructType.fromJson(state["schema"]), untouched | self._write(name, merged.select(*old.columns), date_col))
 
     def rows_in_range(self, name: str, start, end, by: str | None = None) -> DataFrame:
         df = self.read_range(name, start, end)

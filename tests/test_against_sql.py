@@ -11,7 +11,7 @@ import os
 import pytest
 
 from oracle import assert_same, duck
-from relstrength.operators import blocks_sql, limits_sql, reports_sql, stocks_sql, watchlist_sql
+from relstrength.operators import blocks_sql, reports_sql, stocks_sql, watchlist_sql
 from relstrength.plans import entrypoints as ep
 from relstrength.plans import jobs_sql
 from relstrength.sources import bars_sql
@@ -49,9 +49,6 @@ CHECKS = {
     "block_strength_true50": (ep.block_strength_true50, blocks_sql.BLOCK_STRENGTH_TRUE50_SQL),
     "block_strength_board": (ep.block_strength_board, blocks_sql.BLOCK_STRENGTH_BOARD_SQL),
     "industry_labels": (ep.industry_labels, blocks_sql.INDUSTRY_LABELS_SQL),
-    "limit_up_status": (ep.limit_up_status, limits_sql.LIMIT_UP_STATUS_SQL),
-    "limit_up_streak": (ep.limit_up_streak, limits_sql.LIMIT_UP_STREAK_SQL),
-    "limit_up_board": (ep.limit_up_board, limits_sql.LIMIT_UP_BOARD_SQL),
     "day_board": (ep.day_board, reports_sql.DAY_BOARD_SQL),
     "board_sort_by": (ep.board_sort_by, reports_sql.BOARD_SORT_BY_SQL),
     "new_entries": (ep.new_entries, reports_sql.NEW_ENTRIES_SQL),
@@ -77,7 +74,7 @@ ODD_CHECKS = [
     "clean_bars", "bar_quarantine", "adjusted_bars", "unadjusted_bars", "restated_bars", "stock_pool",
     "stock_pool_clean", "flagged_name_filter", "stock_strength", "stock_strength_clean",
     "stock_strength_range", "watch_list_loose", "list_runs", "block_member_quotes", "block_strength",
-    "block_strength_board", "industry_labels", "limit_up_streak", "limit_up_board", "day_board", "list_exits",
+    "block_strength_board", "industry_labels", "day_board", "list_exits",
 ]
 
 
