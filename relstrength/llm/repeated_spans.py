@@ -27,7 +27,7 @@ from relstrength.llm.words import BYTE_VALUES, FACTOR, INVERSE, mixed, power_tab
 LENGTH, GRAM = 100, 50
 _PIECE = 1 << 19
 #: Bytes whose suffixes are sorted at once, unless one anchor has more.
-SHARD_BYTES = 6_000_000
+SHARD_BYTES = 1_500_000
 _STRETCH = "doc_id long, hash long, anchor long, content long, start long, strings int"
 _RESULT = StructType([StructField("text", BinaryType()), *[StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")]])
 
