@@ -131,8 +131,9 @@ def judged(docs: DataFrame, text: str = "text", out: str = "quality") -> DataFra
     rules = _rules(F.col(out))
     votes = reduce(lambda a, b: a + b, [F.when(rules[r], 1 << j).otherwise(0) for j, r in enumerate(RULES)])
     enough = F.col(out).n_words >= MIN_WORDS
-    found = measured.filter(enough).groupBy(votes.alias("votes")).agg(F.count("*").alias("n")).collect()
-    start, odds = fitted_rule_weights(sorted((r.votes, r.n) for r in found), len(RULES))
+    # Grouped by length as well: a filter would measure every text twice.
+    found = measured.groupBy(votes.alias("votes"), enough.alias("enough")).agg(F.count("*").alias("n")).collect()
+    start, odds = fitted_rule_weights(sorted((r.votes, r.n) for r in found if r.enough), len(RULES))
     logit = reduce(
         lambda a, b: a + b,
         [F.when(rules[r], float(odds[j, 1])).otherwise(float(odds[j, 0])) for j, r in enumerate(RULES)],
