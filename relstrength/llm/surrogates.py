@@ -144,10 +144,12 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     alike. An existing column ``n_replaced`` is replaced.
     """
     work = Workspace(docs.sparkSession)
-    docs = docs.drop("n_replaced")
     found = F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))
-    clean = docs.filter(~F.coalesce(F.col("text").rlike(PATTERN), F.lit(False))).withColumn("n_replaced", F.lit(0).cast("long"))
-    marked = docs.filter(F.col("text").rlike(PATTERN)).withColumn("_found", found)
+    # Stored, as the search costs far more than writing the texts and four steps need its result.
+    docs = work.save(docs.drop("n_replaced").withColumn("_found", found), "found")
+    has_any = F.coalesce(F.size("_found"), F.lit(0)) > 0
+    clean = docs.filter(~has_any).drop("_found").withColumn("n_replaced", F.lit(0).cast("long"))
+    marked = docs.filter(has_any)
 
     one = F.explode(F.array_distinct("_found")).alias("value")
     values = marked.select("doc_id", F.xxhash64("text").alias("hash"), one).withColumn("kind", _kind(F.col("value")))
