@@ -13,6 +13,7 @@ leaves at most a file that nothing names.
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 import zlib
@@ -57,6 +58,8 @@ class WordIds:
     """
 
     def __init__(self, definition: str, kept_words: int = 400_000):
+        # Spark runs a task on each core; threads of the library would only compete with them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         if self._tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("ids of this vocabulary don't fit 16 bits")
