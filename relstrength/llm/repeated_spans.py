@@ -100,7 +100,7 @@ def repeats(parts: list[bytes], places: list[tuple[int, int, int]]) -> list[tupl
         hashes.append(mixed(hashes[-1][:-power] * np.uint64(FACTOR) + hashes[-1][power:]))
         power *= 2
     shared = common_prefixes(hashes, order, LENGTH)
-    group = np.cumsum(shared[order] < LENGTH)
+    group = np.cumsum(shared[order] < LENGTH) - 1
     owner = np.repeat(np.arange(len(size)), size + 1)
     start = np.array([places[i][2] for i in order_of], dtype=np.int64)
     # A place in the text is earlier if its document is, or its position in the same one.
@@ -109,7 +109,7 @@ def repeats(parts: list[bytes], places: list[tuple[int, int, int]]) -> list[tupl
     rank = documents[owner] * (start.max() + size.max() + 1) + start[owner] + inside
     first = np.minimum.reduceat(rank[order], np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])))
     later = np.zeros(len(text), dtype=bool)
-    later[order] = rank[order] > first[np.unique(group, return_inverse=True)[1]]
+    later[order] = rank[order] > first[group]
     later &= inside + LENGTH <= size[owner]
     edges = np.flatnonzero(np.diff(np.concatenate([[False], later, [False]]).astype(np.int8))).reshape(-1, 2)
     return [(order_of[owner[a]], int(inside[a]), int(inside[b - 1])) for a, b in edges.tolist()]

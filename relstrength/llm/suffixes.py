@@ -19,11 +19,13 @@ def _leftmost_smaller(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _spread(places: np.ndarray, letters: np.ndarray, buckets: list[list[np.ndarray]]) -> None:
     """Appends places to the bucket of their letter, in their order."""
+    if not len(places):
+        return
     order = np.argsort(letters, kind="stable")
     places, letters = places[order], letters[order]
-    cuts = np.flatnonzero(letters[1:] != letters[:-1]) + 1
-    for part, letter in zip(np.split(places, cuts), letters[np.concatenate([[0], cuts])].tolist() if len(letters) else []):
-        buckets[letter].append(part)
+    edges = [0, *(np.flatnonzero(letters[1:] != letters[:-1]) + 1).tolist(), len(places)]
+    for a, b in zip(edges, edges[1:]):
+        buckets[letters[a]].append(places[a:b])
 
 
 def _induced(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -38,7 +40,8 @@ def _induced(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.nda
             k, seeds_left = 0, bool(starts[c])
             while k < len(made[c]) or seeds_left:
                 if k < len(made[c]):
-                    now, k = made[c][k], k + 1
+                    # What these put into their own bucket follows them all.
+                    now, k = np.concatenate(made[c][k:]), len(made[c])
                 else:
                     now, seeds_left = np.concatenate(starts[c]), False
                 before = now[now > 0] - 1
@@ -108,8 +111,6 @@ def common_prefixes(hashes: list[np.ndarray], order: np.ndarray, depth: int) ->
     shared, here = np.zeros(n, dtype=np.int64), np.arange(n)
     for b in range(len(hashes) - 1, -1, -1):
         i, j = here + shared, before + shared
-        inside = (np.maximum(i, j) < len(hashes[b])) & (shared + (1 << b) <= depth)
-        same = np.zeros(n, dtype=bool)
-        same[inside] = hashes[b][i[inside]] == hashes[b][j[inside]]
-        shared[same] += 1 << b
+        inside = np.flatnonzero((np.maximum(i, j) < len(hashes[b])) & (shared + (1 << b) <= depth))
+        shared[inside[hashes[b][i[inside]] == hashes[b][j[inside]]]] += 1 << b
     return shared
