@@ -72,6 +72,12 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([batch.column("doc_id").take(row), batch.column("hash").take(row), *rest], names=["doc_id", "hash", "anchor", "content", "start", "strings"])
 
 
+def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Only the anchors, so that counting them moves no other column out of Python."""
+    for batch in _stretches(batches):
+        yield batch.select(["anchor"])
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each document's listed stretches."""
     for batch in batches:
@@ -166,9 +172,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     work = Workspace(docs.sparkSession)
     own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"), F.col("text").cast("string").alias("text"))
     known = own.filter("doc_id is not null")
-    anchors = known.mapInArrow(_stretches, _STRETCH)
-    again = work.save(anchors.groupBy("anchor").count().filter("count > 1").select("anchor"), "anchors")
-    found = work.save(likely_in(anchors, "anchor", again), "stretches")
+    counted = known.mapInArrow(_anchors, "anchor long").groupBy("anchor").count()
+    again = work.save(counted.filter("count > 1").select("anchor"), "anchors")
+    found = work.save(likely_in(known.mapInArrow(_stretches, _STRETCH), "anchor", again), "stretches")
 
     place = F.struct("doc_id", "hash", "start")
     key = ["anchor", "content", "strings"]
