@@ -14,14 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from relstrength.functions.lineage import Workspace
+
 WINDOW = 3
 _RESULT = StructType([StructField("text", StringType()), StructField("n_lines", LongType()), StructField("n_removed", LongType())])
-_BLANK = r"[\x20\x09-\x0D]+"
+_BLANKS = " \t\n\x0b\x0c\r"
 
 
 def _lines(text: Column) -> Column:
     """Lines with a word, without outer blanks."""
-    trimmed = F.transform(F.split(text, "\n"), lambda x: F.regexp_replace(x, f"^{_BLANK}|{_BLANK}$", ""))
+    trimmed = F.transform(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(_BLANKS)))
     return F.filter(trimmed, lambda x: x != "")
 
 
@@ -64,6 +66,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     key = [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
     windows = docs.select(*key, F.posexplode(_windows(_lines(F.col("text")))).alias("place", "window"))
     windows = windows.select("window.a", "window.b", F.struct("doc_id", "text_hash", "place").alias("at"))
+    # Read twice; a few numbers for each line, so storing them spares a second pass over the texts.
+    windows = Workspace(docs.sparkSession).save(windows, "windows")
     first = windows.groupBy("a", "b").agg(F.min("at").alias("first"), F.max("at").alias("last")).filter("first < last")
     later = windows.join(first.select("a", "b", "first"), ["a", "b"]).filter("at > first")
     covered = later.groupBy("at.doc_id", "at.text_hash").agg(F.collect_set("at.place").alias("places"))
