@@ -13,6 +13,7 @@ leaves at most a file that nothing names.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
@@ -50,38 +51,69 @@ def _opened(path: str) -> tuple[pa.fs.FileSystem, str]:
     return pa.fs.FileSystem.from_uri(re.sub("^file:/(?!/)", "file:///", path) if ":/" in path else f"file://{path}")
 
 
+#: Latin and Cyrillic letters, then marks: two pieces, which the vocabulary encodes apart from each other.
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿА-яЁё]+)([!-/:-@\\[-`{-~]*)")
+
+
 class WordIds:
     """Ids of whole texts, encoding each distinct word once.
 
-    Exact for vocabularies that drop white space and never merge across it, as
-    those with word-end symbols do. Words come from the tokenizers library.
+    Exact for vocabularies that drop white space, part letters from marks and
+    close each such piece by a symbol of its own. Ids come from the tokenizers
+    library; words of letters go to it many at a time, as their last ids tell
+    them apart.
     """
 
     def __init__(self, definition: str, kept_words: int = 400_000):
         # Spark runs a task on each core; threads of the library would only compete with them.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        if self._tokenizer.get_vocab_size() > 1 << 16:
+        size, close = self._tokenizer.get_vocab_size(), json.loads(definition)["model"].get("end_of_word_suffix")
+        if size > 1 << 16:
             raise ValueError("ids of this vocabulary don't fit 16 bits")
+        if not close:
+            raise ValueError("this vocabulary doesn't mark where words end")
+        self._closes = np.zeros(size, dtype=bool)
+        self._closes[[i for piece, i in self._tokenizer.get_vocab().items() if piece.endswith(close)]] = True
         self._recent: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
+        self._marks: dict[str, bytes] = {"": b""}
         self._kept_words = kept_words
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint16)
+
+    def _of_letters(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word of letters with its ids."""
+        for i in range(0, len(words), 1000):
+            part = words[i : i + 1000]
+            ids = self._ids(" ".join(part))
+            ends = (2 * np.flatnonzero(self._closes[ids]) + 2).tolist()
+            whole = ids.tobytes()
+            yield from ((w, whole[a:b]) for w, a, b in zip(part, [0, *ends[:-1]], ends, strict=True))
+
     def learn(self, words: set[bytes]) -> None:
         """Encodes the words that the recent ones don't hold."""
         if len(self._recent) >= self._kept_words:
             self._older, self._recent = self._recent, {}
-        new = []
+        plain = []
         for word in words.difference(self._recent):
             ids = self._older.get(word)
             if ids is None:
-                new.append(word)
-            else:
-                self._recent[word] = ids
-        for i in range(0, len(new), 1000):
-            part = new[i : i + 1000]
-            found = self._tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self._recent.update((w, np.array(e.ids, dtype=np.uint16).tobytes()) for w, e in zip(part, found))
+                text = word.decode()
+                parts = _PLAIN.fullmatch(text)
+                if parts:
+                    plain.append((word, *parts.groups()))
+                    continue
+                ids = self._ids(text).tobytes()
+            self._recent[word] = ids
+        letters = dict(self._of_letters(list({core for _, core, _ in plain})))
+        for word, core, marks in plain:
+            if marks not in self._marks:
+                if len(self._marks) >= self._kept_words:
+                    self._marks = {"": b""}
+                self._marks[marks] = self._ids(marks).tobytes()
+            self._recent[word] = letters[core] + self._marks[marks]
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text, two bytes each."""
