@@ -32,6 +32,8 @@ KINDS = {
     "man": _START + rf"(?:{MALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
 PATTERN = "|".join(f"(?:{p})" for p in KINDS.values())
+#: A plus and a country's calling code.
+CALLING_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _DIGITS, _LATIN, _CYRILLIC, _GREEK = "0123456789", "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω"
 _VOWELS, _OPENINGS = {_LATIN: "aeiou", _CYRILLIC: "аеиоу"}, {_LATIN: "bdfgklmnprstv", _CYRILLIC: "бвгдклмнпрстз"}
 
@@ -46,7 +48,8 @@ def _kind(value: Column) -> Column:
 def _core(value: Column, kind: Column) -> Column:
     """What ways of writing a value have in common: no separators, case or title."""
     name = F.regexp_replace(value, rf"^(?:{FEMALE}|{MALE})\.? ", "")
-    plain = F.when(kind.isin("woman", "man"), name).when(kind.isin("phone", "number"), F.regexp_replace(value, r"[^\p{L}\p{N}]", "")).otherwise(value)
+    joined = F.regexp_replace(value, r"[^\p{L}\p{N}+]", "")
+    plain = F.when(kind.isin("woman", "man"), name).when(kind.isin("phone", "number"), joined).otherwise(value)
     return F.when(kind == "secret", plain).otherwise(F.lower(plain))
 
 
@@ -79,6 +82,27 @@ def _same_shape(value: Column, digest: Column, hexadecimal: Column) -> Column:
     return F.aggregate(F.filter(F.split(value, ""), lambda c: c != ""), start, step, lambda s: s["out"])
 
 
+def _phone(value: Column, digest: Column, core: Column, draw: Column) -> Column:
+    """New digits for ``core``, its calling code kept, written in the format of ``value``.
+
+    Late draws are longer, as short numbers can run out.
+    """
+    code = F.regexp_extract(core, CALLING_CODE, 0)
+    longer = F.repeat(F.lit("0"), F.floor(draw / 8).cast("int"))
+    rest = F.concat(F.substring(core, F.length(code) + 1, F.length(core)), longer)
+    digits = F.regexp_replace(F.concat(code, _same_shape(rest, digest, F.lit(False))), r"\+", "")
+
+    def step(state: Column, c: Column) -> Column:
+        digit, left = c.rlike("^[0-9]$"), state["left"]
+        new = F.when(digit, F.substring(left, 1, 1)).otherwise(c)
+        left = F.when(digit, F.substring(left, F.lit(2), F.length(left))).otherwise(left)
+        return F.struct(left.alias("left"), F.concat(state["out"], new).alias("out"))
+
+    # The digits are part of the state, as each step would draw them again otherwise.
+    start = F.struct(digits.alias("left"), F.lit("").alias("out"))
+    return F.aggregate(F.filter(F.split(value, ""), lambda c: c != ""), start, step, lambda s: F.concat(s["out"], s["left"]))
+
+
 def _name(value: Column, digest: Column, female: Column, draw: Column) -> Column:
     """Each name word as syllables of its script; given names end by gender, later draws are longer."""
 
@@ -104,13 +128,11 @@ def _surrogate(value: Column, kind: Column, core: Column, draw: Column, key: str
     address = F.concat(
         F.when(draw > 4, F.substring(digest, 100, 8)).otherwise(""), _same_shape(F.regexp_replace(value, r"\.[\p{L}\p{N}-]+$", ""), digest, F.lit(False)), ending
     )
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
-    number = F.concat(country, _same_shape(F.substring(value, F.length(country) + 1, F.length(value)), digest, F.lit(False)))
     hexadecimal = (kind == "secret") & F.lower(value).rlike("^[0-9a-f]+$")
     return (
         F.when(kind == "address", F.array_join(octets, "."))
         .when(kind == "email", address)
-        .when(kind == "phone", number)
+        .when(kind == "phone", _phone(value, digest, core, draw))
         .when(kind.isin("woman", "man"), F.concat(title, _name(name, digest, kind == "woman", draw)))
         .otherwise(_same_shape(value, digest, hexadecimal))
     )
