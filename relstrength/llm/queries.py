@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relstrength.llm import decontamination, mixing, near_duplicates, quality, repeated_lines, repeated_spans, shards, surrogates, token_counts, token_files
+from relstrength.llm import decontamination, digest_index, filter_audit, mixing, near_duplicates, quality, repeated_lines, repeated_spans, shards, surrogates, token_counts, token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +84,15 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     queue = mixing.fair_queue(docs, size=F.col("size"))
     return queue.select("doc_id", "size", "mix.source_size", "mix.target", (F.col("size") * F.col("mix.copies")).alias("taken"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are exact copies of a later one; a new index takes the newer half first, then the older."""
+    index = digest_index.DigestIndex(spark, f"digests_{uuid.uuid4().hex}")
+    found = digest_index.exact_copies(_table(spark, folder, "documents"), index, newest_first=2)
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from each language, in every order of the filters."""
+    return filter_audit.filter_interactions(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
