@@ -4,14 +4,31 @@ from __future__ import annotations
 
 from itertools import permutations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from relstrength.functions.lineage import Workspace
 from relstrength.llm.term_matrix import row_totals, term_matrix
 
 FILTERS = "ABCDE"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_SYMBOLS = b"#$%&*|"
+#: Bytes of UTF-8 that begin no character.
+_FOLLOWING = bytes(range(0x80, 0xC0))
+
+
+@F.arrow_udf(IntegerType())
+def _character_failures(texts: pa.Array) -> pa.Array:
+    """The bits of filters C and D."""
+    masks = []
+    for text in texts.cast(pa.large_binary()):
+        text = text.as_py()
+        capitals = len(text) - len(text.translate(None, _CAPITALS))
+        too_many = 100 * capitals > 3 * len(text.translate(None, _FOLLOWING))
+        masks.append(4 * too_many + 8 * (len(text.translate(None, _SYMBOLS)) < len(text)))
+    return pa.array(masks, pa.int32())
 
 
 def failures(docs: DataFrame) -> DataFrame:
@@ -24,23 +41,21 @@ def failures(docs: DataFrame) -> DataFrame:
     """
     work = Workspace(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    capitals = F.length(text) - F.length(F.translate(text, _CAPITALS, ""))
     own = F.struct(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("part"),
         F.unhex(F.md5(text)).alias("digest"),
-        F.when(100 * capitals > 3 * F.length(text), 4).otherwise(0).alias("c"),
-        F.when(text.rlike("[#$%&*|]"), 8).otherwise(0).alias("d"),
+        _character_failures(text).alias("c_d"),
     )
-    matrix, _ = term_matrix(docs.select(own.alias("row"), text.alias("text")), work)
-    rows = work.save(row_totals(matrix).select("row.*", "n_words", "n_distinct"), "totals")
-    work.drop("matrix", "words")
+    matrix = term_matrix(docs.select(own.alias("row"), text.alias("text")), work)
+    rows = work.save(row_totals(matrix.shards).select("row.*", "n_words", "n_distinct"), "totals")
+    work.drop("shards", "ranked", "columns")
     # The first of equal texts is found by its id, which few rows share, not by the text, which many may.
     firsts = rows.filter("doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("is_first", F.lit(True))
     a = F.when(F.col("n_words") < 200, 1).otherwise(0)
     b = F.when(100 * F.col("n_distinct") < 50 * F.col("n_words"), 2).otherwise(0)
     e = F.when(F.col("doc_id").isNotNull() & F.col("is_first").isNull(), 16).otherwise(0)
-    return rows.join(firsts, ["doc_id", "digest"], "left").select("doc_id", "part", (a + b + F.col("c") + F.col("d") + e).alias("mask"))
+    return rows.join(firsts, ["doc_id", "digest"], "left").select("doc_id", "part", (a + b + F.col("c_d") + e).alias("mask"))
 
 
 def filter_interactions(docs: DataFrame, labels: DataFrame) -> DataFrame:

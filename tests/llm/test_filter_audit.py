@@ -28,14 +28,15 @@ def test_matrix_holds_every_count(spark, rows, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, shard string").repartition(3)
     monkeypatch.setattr(term_matrix, "_PIECE", 1000)
     row = F.struct("doc_id", "shard").alias("row")
-    matrix, vocabulary = term_matrix.term_matrix(docs.select(row, "text"), Workspace(spark))
-    words = {r["id"]: r["word"].encode() for r in vocabulary.collect()}
+    matrix = term_matrix.term_matrix(docs.select(row, "text"), Workspace(spark))
+    words = {r["id"]: r["word"].encode() for r in matrix.vocabulary.collect()}
+    ids = {r["shard"]: r["ids"] for r in matrix.columns.collect()}
     assert sorted(words) == list(range(len(words))) and len(set(words.values())) == len(words)
     found = {}
-    for shard in matrix.collect():
+    for shard in matrix.shards.collect():
         for i, document in enumerate(shard["rows"]):
             cells = slice(shard["ends"][i], shard["ends"][i + 1])
-            found[document["doc_id"]] = {words[c]: n for c, n in zip(shard["columns"][cells], shard["counts"][cells])}
+            found[document["doc_id"]] = {words[ids[shard["shard"]][p]]: n for p, n in zip(shard["places"][cells], shard["counts"][cells])}
     assert found == {i: Counter((t or "").encode().split()) for i, t, *_ in rows}
 
 
