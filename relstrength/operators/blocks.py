@@ -42,11 +42,9 @@ BLOCK_STRENGTH_COLUMNS = [
 
 
 def block_member_count(block_members: DataFrame) -> DataFrame:
-    """Distinct member symbols per block code, pool or not, stamped with the run time."""
+    """Membership rows per block code, pool or not and repeated ones included, stamped with the run time."""
     return (
-        block_members.select("block_code", "stock_symbol")
-        .distinct()
-        .groupBy("block_code")
+        block_members.groupBy("block_code")
         .agg(F.count(F.lit(1)).cast("int").alias("member_count"))
         .select("block_code", "member_count", F.current_timestamp().alias("updated_at"))
     )

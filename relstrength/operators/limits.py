@@ -35,7 +35,7 @@ def limit_up_status(daily_basics: DataFrame, symbol_classes: DataFrame, symbol_n
     )
 
 
-def _with_streaks(status: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def with_streaks(status: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Add ``is_lu``, ``lianban_count`` and ``streak_days`` to each stock-day, carrying ``keep``.
 
     Each non-limit day opens a group; ``lianban_count`` numbers a limit day's
@@ -68,7 +68,7 @@ def _with_streaks(status: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def limit_up_streak(status: DataFrame) -> DataFrame:
     """Limit-up flag, the classic ``lianban_count`` and the true ``streak_days`` per stock-day."""
-    return _with_streaks(status)
+    return with_streaks(status)
 
 
 # Columns of a limit-up day carried onto the board.
@@ -84,7 +84,7 @@ def limit_up_board(status: DataFrame, industry: DataFrame) -> DataFrame:
     row bound; stocks without a label keep a NULL ``industry``. Rows are
     ordered by date, then ``streak_days`` descending, then symbol.
     """
-    limit_days = _with_streaks(status, BOARD_COLUMNS).filter(F.col("is_lu") == F.lit(1)).drop("is_lu")
+    limit_days = with_streaks(status, BOARD_COLUMNS).filter(F.col("is_lu") == F.lit(1)).drop("is_lu")
     labels = industry.select("symbol", "industry")
     return limit_days.join(broadcast_if_small(labels), "symbol", "left").orderBy(
         "trade_date", F.col("streak_days").desc(), "symbol"

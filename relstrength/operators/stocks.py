@@ -11,9 +11,9 @@ joined back at the end.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relstrength.config import HIGH_WINDOWS, RETURN_HORIZONS
@@ -86,13 +86,18 @@ def strength_from_quotes(
     horizons: Sequence[int] = RETURN_HORIZONS,
     widths: Sequence[int] = HIGH_WINDOWS,
     rank_strategy: str = "auto",
+    also: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Returns, highs and ranks over pool quotes; rows dated in the range with a 5-bar return.
 
     ``universe_rows`` bounds the rows per date and picks the rank strategy.
+    ``also`` names further columns over a symbol's bars, which share the
+    exchange of the returns and follow the panel's columns.
     """
+    more = also or {}
     windowed = quotes.select(
-        "*", *period_return_columns("close_qfq", horizons), *rolling_high_columns("high_qfq", widths)
+        "*", *period_return_columns("close_qfq", horizons), *rolling_high_columns("high_qfq", widths),
+        *[column.alias(name) for name, column in more.items()],
     )
     # Rows without a 5-bar return are dropped before any horizon is ranked.
     ranked_rows = _slice(windowed.filter(F.col("pct_5d").isNotNull()), start_date, end_date)
@@ -100,7 +105,7 @@ def strength_from_quotes(
     ranked = rank_percent(
         ranked_rows, specs, nulls_first=nulls_first, strategy=rank_strategy, group_rows_bound=universe_rows
     )
-    return ranked.select("*", *near_high_columns("high_qfq")).select(*STRENGTH_COLUMNS)
+    return ranked.select("*", *near_high_columns("high_qfq")).select(*STRENGTH_COLUMNS, *more)
 
 
 def stock_strength(tables: MarketTables, start_date=None, end_date=None, rank_strategy: str = "auto") -> DataFrame:

@@ -25,6 +25,8 @@ WATCH_LIST_COLUMNS = [
     "join_date", "consecutive_days", "total_days_60d", "enter_pool_count_60d", "last_exit_date",
     "close_bfq", "floatmv", "change_pct", "turnover",
 ]
+# What the screens read, and the quote fields that list rows carry.
+SCREENED = ["rps50", "rps120", "rps250", "h_div_hhv150", "h_div_hhv250", "close_bfq", "floatmv", "change_pct", "turnover"]
 SCREEN_COLUMNS = ["trade_date", "symbol", "name", "rps50", "rps120", "rps250", "h_div_hhv150", "h_div_hhv250"]
 
 

@@ -14,12 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relstrength.config import LooseScreen, ScreenConfig, StrictScreen
+from relstrength.config import RETURN_HORIZONS, LooseScreen, ScreenConfig, StrictScreen
 from relstrength.functions.lineage import materialize
-from relstrength.operators import blocks, limits, reports, stocks, universe, watchlist, windows
+from relstrength.operators import backtest, blocks, foresight, limits, reports, sentiment, stocks, support, universe, watchlist, windows
 from relstrength.operators.ranking import approx_rank_percent
 from relstrength.plans import exports, jobs
-from relstrength.sources import bars
+from relstrength.sources import audit, bars
 from relstrength.sources.store import session_store
 from relstrength.sources.tables import MarketTables
 from relstrength.streaming import jobs as stream_jobs
@@ -74,6 +74,11 @@ def restated_bars(spark: SparkSession, root: str) -> DataFrame:
     return bars.restated_bars(_tables(spark, root).daily_bars, RESTATEMENT_CUTOFF)
 
 
+def feed_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Bars that ranking would drop or misprice, with the reason."""
+    return audit.feed_audit(_tables(spark, root))
+
+
 def default_date_range(spark: SparkSession, root: str) -> DataFrame:
     return jobs.default_date_range(_tables(spark, root).daily_bars)
 
@@ -250,6 +255,48 @@ def limit_up_board(spark: SparkSession, root: str) -> DataFrame:
     return limits.limit_up_board(status, _labels(t))
 
 
+def market_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's breadth, limit-ups and their follow-up, new highs and list size."""
+    columns = ["trade_date", "symbol", "name", "pct_250d", *watchlist.SCREENED]
+    strength = materialize(stocks.stock_strength(_tables(spark, root)).select(*columns))
+    return sentiment.market_sentiment(limit_up_status(spark, root), strength)
+
+
+# -- tests of the screens ----------------------------------------------------------------
+def _forward_panel(t: MarketTables) -> DataFrame:
+    ranks = [f"rps{n}" for n in RETURN_HORIZONS]
+    return materialize(foresight.strength_with_forward_returns(t).select("trade_date", "symbol", "name", *ranks, "h_div_hhv150", "fwd"))
+
+
+def strength_forward_test(spark: SparkSession, root: str) -> DataFrame:
+    """How well each day's ranks foretold the next 20 bars' returns."""
+    t = _tables(spark, root)
+    universe_rows = universe.stock_pool(t.symbol_classes, t.symbol_names).count()
+    return foresight.strength_forward_test(_forward_panel(t), universe_rows)
+
+
+def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """What the strict screen would list under 192 combinations of minimums."""
+    return foresight.threshold_sweep(_forward_panel(_tables(spark, root)))
+
+
+def watch_list_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Daily performance of holding the strict list, against the whole pool."""
+    t = _tables(spark, root)
+    pool = universe.stock_pool(t.symbol_classes, t.symbol_names)
+    n = pool.count()
+    quotes = materialize(stocks.pool_quotes(t, pool, n))
+    columns = ["trade_date", "symbol", "name", *watchlist.SCREENED]
+    strength = materialize(stocks.strength_from_quotes(quotes, n).select(*columns))
+    return backtest.watch_list_backtest(strength, quotes)
+
+
+def watch_list_sector_support(spark: SparkSession, root: str) -> DataFrame:
+    """The strong sectors and themes behind each row of the strict list."""
+    t = _tables(spark, root)
+    return support.watch_list_sector_support(watch_list_strict(spark, root), blocks.block_strength(t), t.block_members)
+
+
 # -- reports ---------------------------------------------------------------------------
 def _report_inputs(spark: SparkSession, root: str, version: str = "strict"):
     t = _tables(spark, root)

@@ -11,10 +11,10 @@ import os
 import pytest
 
 from oracle import assert_same, duck
-from relstrength.operators import blocks_sql, reports_sql, stocks_sql, watchlist_sql
+from relstrength.operators import blocks_sql, foresight_sql, reports_sql, sentiment_sql, stocks_sql, watchlist_sql
 from relstrength.plans import entrypoints as ep
 from relstrength.plans import jobs_sql
-from relstrength.sources import bars_sql
+from relstrength.sources import audit_sql, bars_sql
 
 CHECKS = {
     "clean_bars": (ep.clean_bars, bars_sql.CLEAN_BARS_SQL),
@@ -49,6 +49,12 @@ CHECKS = {
     "block_strength_true50": (ep.block_strength_true50, blocks_sql.BLOCK_STRENGTH_TRUE50_SQL),
     "block_strength_board": (ep.block_strength_board, blocks_sql.BLOCK_STRENGTH_BOARD_SQL),
     "industry_labels": (ep.industry_labels, blocks_sql.INDUSTRY_LABELS_SQL),
+    "feed_audit": (ep.feed_audit, audit_sql.FEED_AUDIT_SQL),
+    "market_sentiment": (ep.market_sentiment, sentiment_sql.MARKET_SENTIMENT_SQL),
+    "strength_forward_test": (ep.strength_forward_test, foresight_sql.STRENGTH_FORWARD_TEST_SQL),
+    "threshold_sweep": (ep.threshold_sweep, foresight_sql.THRESHOLD_SWEEP_SQL),
+    "watch_list_backtest": (ep.watch_list_backtest, foresight_sql.WATCH_LIST_BACKTEST_SQL),
+    "watch_list_sector_support": (ep.watch_list_sector_support, sentiment_sql.WATCH_LIST_SECTOR_SUPPORT_SQL),
     "day_board": (ep.day_board, reports_sql.DAY_BOARD_SQL),
     "board_sort_by": (ep.board_sort_by, reports_sql.BOARD_SORT_BY_SQL),
     "new_entries": (ep.new_entries, reports_sql.NEW_ENTRIES_SQL),
@@ -74,7 +80,8 @@ ODD_CHECKS = [
     "clean_bars", "bar_quarantine", "adjusted_bars", "unadjusted_bars", "restated_bars", "stock_pool",
     "stock_pool_clean", "flagged_name_filter", "stock_strength", "stock_strength_clean",
     "stock_strength_range", "watch_list_loose", "list_runs", "block_member_quotes", "block_strength",
-    "block_strength_board", "industry_labels", "day_board", "list_exits",
+    "block_strength_board", "industry_labels", "day_board", "list_exits", "feed_audit", "market_sentiment",
+    "strength_forward_test", "threshold_sweep", "watch_list_backtest", "watch_list_sector_support",
 ]
 
 
