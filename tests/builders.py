@@ -39,29 +39,38 @@ def basic(symbol: str, day: dt.date, close: float, change: float | None = 0.0):
     return (symbol, day, c, c, None if change is None else float(change), 2.0, 5.0, 1e8, 2e8)
 
 
-def fixture_a(spark: SparkSession) -> MarketTables:
-    """Five drifting stocks over 300 calendar days and two overlapping blocks."""
-    start = dt.date(2023, 1, 3)
-    symbols = [f"00000{i + 1}" for i in range(5)]
+RELAY_DAYS = 280
+# Daily growth of each made-up stock, before and from the day on which the lead changes hands.
+RELAY_TURN = 140
+RELAY_GROWTH = {"601101": (1.003, 0.996), "002202": (1.0, 1.005), "300303": (0.998, 0.999), "688404": (1.001, 1.002)}
+
+
+def relay_day(i: int) -> dt.date:
+    """Weekdays from Monday, 7 March 2022."""
+    return dt.date(2022, 3, 7) + dt.timedelta(days=i // 5 * 7 + i % 5)
+
+
+def relay_price(symbol: str, i: int) -> float:
+    before, after = RELAY_GROWTH[symbol]
+    return 20.0 * before ** min(i, RELAY_TURN) * after ** max(0, i - RELAY_TURN)
+
+
+def relay_market(spark: SparkSession) -> MarketTables:
+    """Four made-up stocks, each with a steady drift that changes halfway, in an industry and a theme."""
     bars, basics, factors = [], [], []
-    for i, s in enumerate(symbols):
-        g = 1 + (i - 2) * 0.0005
-        for d in range(300):
-            day = start + dt.timedelta(days=d)
-            p = (10 + 2 * i) * g ** (d + 1)
-            bars.append((s, day, 0.99 * p, 1.01 * p, 0.98 * p, p, 1e6 * p, 100000, LOADED))
-            basics.append((s, day, p, p / g, (g - 1) * 100, 2.0, 5.0, 1e8 * p, 2e8 * p))
-            factors.append((s, day, 1.0))
+    for s, growth in RELAY_GROWTH.items():
+        for i in range(RELAY_DAYS):
+            change = None if i == 0 else (growth[i > RELAY_TURN] - 1) * 100
+            bars.append(bar(s, relay_day(i), relay_price(s, i) / 2))
+            basics.append(basic(s, relay_day(i), relay_price(s, i) / 2, change))
+            factors.append((s, relay_day(i), 2.0))
     return market(
         spark,
         daily_bars=bars,
         daily_basics=basics,
         adjust_factors=factors,
-        symbol_classes=[(s, "stock") for s in symbols],
-        symbol_names=[(s, f"测试股{s}", "stock") for s in symbols],
-        block_info=[
-            ("880001", "概念", "测试板块A", "BK001", None, 1),
-            ("880002", "概念", "测试板块B", "BK002", None, 1),
-        ],
-        block_members=[(s, "880001") for s in symbols[:3]] + [(s, "880002") for s in symbols[2:]],
+        symbol_classes=[(s, "stock") for s in RELAY_GROWTH],
+        symbol_names=[(s, f"接力{s[-1]}", "stock") for s in RELAY_GROWTH],
+        block_info=[("881701", "tdx_research", "接力行业", "BK701", None, 2), ("885702", "概念", "接力主题", "BK702", None, 1)],
+        block_members=[("601101", "881701"), ("002202", "881701"), ("300303", "885702"), ("688404", "885702"), ("688404", "885702")],
     )

@@ -7,10 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from builders import bar, basic, market
-from relstrength.config import ScreenConfig, StrictScreen
 from relstrength.functions.expressions import round_half_away
 from relstrength.operators import blocks, limits, ranking, stocks, universe, watchlist
 from relstrength.plans import jobs
@@ -93,64 +91,51 @@ def test_screen_edges(spark):
     assert watchlist.screen_strict(nulls).count() == 0
 
 
-STRENGTH_SCHEMA = T.StructType([
-    T.StructField("trade_date", T.DateType()), T.StructField("symbol", T.StringType()),
-    T.StructField("name", T.StringType()), T.StructField("rps50", T.DoubleType()),
-    T.StructField("rps120", T.DoubleType()), T.StructField("rps250", T.DoubleType()),
-    T.StructField("h_div_hhv150", T.DoubleType()), T.StructField("h_div_hhv250", T.DoubleType()),
-    T.StructField("close_bfq", T.DoubleType()), T.StructField("floatmv", T.DoubleType()),
-    T.StructField("change_pct", T.DoubleType()), T.StructField("turnover", T.DoubleType()),
-])
+PANEL = (
+    "trade_date date, symbol string, name string, rps50 double, rps120 double, rps250 double, h_div_hhv150 double, "
+    "h_div_hhv250 double, close_bfq double, floatmv double, change_pct double, turnover double"
+)
 
 
-def _streak_panel(spark, qualifying, days=80, symbol="A", skip=()):
+def panel_of(spark, **marks):
+    """A strength panel drawn as text, a character a day: ``x`` fit for the list, ``.`` ranked only, a blank no row."""
     rows = []
-    for i in range(days):
-        if i in skip:
-            continue
-        q = i in qualifying
-        v, r = (99.0, 0.99) if q else (10.0, 0.10)
-        rows.append((day(i), symbol, "测试A", v, v, v, r, None, 10.0, 1e9, 1.0, 5.0))
-    return spark.createDataFrame(rows, STRENGTH_SCHEMA)
+    for symbol, days in marks.items():
+        for i, mark in enumerate(days):
+            rank = {"x": 97.0, ".": 40.0}.get(mark)
+            if rank:
+                rows.append((day(i), symbol, "甲股", rank, rank, rank, rank / 100, rank / 100, 12.5, 8e8, -0.5, 3.0))
+    return spark.createDataFrame(rows, PANEL)
 
 
-LOW_SCREEN = ScreenConfig(strict=StrictScreen(90.0, 90.0, 90.0, 0.85))
+def stays(panel):
+    """(consecutive days, listed days and entries in 60 days, join day, last day before) of each listed day."""
+    number = lambda date: None if date is None else (date - D0).days
+    return {
+        number(r["trade_date"]): (
+            r["consecutive_days"], r["total_days_60d"], r["enter_pool_count_60d"], number(r["join_date"]), number(r["last_exit_date"]))
+        for r in watchlist.watch_list(panel).collect()
+    }
 
 
-def test_streak_pattern(spark):
-    qualifying = set(range(0, 5)) | set(range(10, 13)) | set(range(70, 76))
-    listed = watchlist.watch_list(_streak_panel(spark, qualifying), ["strict"], LOW_SCREEN)
-    rows = {r["trade_date"]: r for r in listed.collect()}
-    assert len(rows) == 14
+def test_each_return_to_the_list_starts_a_new_run(spark):
+    got = stays(panel_of(spark, A="xx.xxx" + "." * 58 + "xx"))
+    assert got == {
+        0: (1, 1, 1, 0, None), 1: (2, 2, 1, 0, None),
+        3: (1, 3, 2, 3, 1), 4: (2, 4, 2, 3, 1), 5: (3, 5, 2, 3, 1),
+        # Day 5 is the oldest of the 60 days up to day 64; its run began before them.
+        64: (1, 2, 1, 64, 5), 65: (2, 2, 1, 64, 5),
+    }
 
-    def check(i, consecutive, total, entries, join, last_exit):
-        r = rows[day(i)]
-        assert (r["consecutive_days"], r["total_days_60d"], r["enter_pool_count_60d"]) == (consecutive, total, entries)
-        assert r["join_date"] == day(join)
-        assert r["last_exit_date"] == (None if last_exit is None else day(last_exit))
 
-    check(4, 5, 5, 1, 0, None)
-    check(12, 3, 8, 2, 10, 4)
-    check(70, 1, 3, 1, 70, 12)
-    check(75, 6, 6, 1, 70, 12)
-
-
-def test_day_61_of_a_run_counts_60_days_and_no_entry(spark):
-    listed = watchlist.watch_list(_streak_panel(spark, set(range(80))), ["strict"], LOW_SCREEN)
-    r = listed.filter(F.col("trade_date") == day(60)).first()
-    assert (r["consecutive_days"], r["total_days_60d"], r["enter_pool_count_60d"]) == (61, 60, 0)
+def test_a_run_longer_than_the_window_counts_60_days_and_no_entry(spark):
+    got = stays(panel_of(spark, A="x" * 62))
+    assert got[59] == (60, 60, 1, 0, None) and got[60] == (61, 60, 0, 0, None)
 
 
 def test_own_gap_restarts_streak_but_market_gap_does_not(spark):
-    qualifying = set(range(10))
-    panel = _streak_panel(spark, qualifying, days=10, skip={5})
-    other = _streak_panel(spark, set(), days=10, symbol="B")
-    listed = watchlist.watch_list(panel.unionByName(other), ["strict"], LOW_SCREEN)
-    got = {r["trade_date"]: r["consecutive_days"] for r in listed.collect()}
-    assert got[day(4)] == 5 and got[day(6)] == 1
-    # Day 5 missing for every stock: the calendar skips it and the run goes on.
-    both = watchlist.watch_list(_streak_panel(spark, qualifying, days=10, skip={5}), ["strict"], LOW_SCREEN)
-    assert {r["trade_date"]: r["consecutive_days"] for r in both.collect()}[day(6)] == 6
+    assert stays(panel_of(spark, A="xxx xx", B="......"))[4] == (1, 4, 2, 4, 2)
+    assert stays(panel_of(spark, A="xxx xx", B="... .."))[4] == (4, 4, 1, 0, None)
 
 
 def _block_panel(spark, returns, counts=None):
@@ -286,24 +271,23 @@ def test_default_range_fails_without_bars(spark):
 def test_entries_exits_and_summary(spark):
     from relstrength.operators import reports
 
-    qualifying = set(range(0, 5)) | set(range(10, 13))
-    listed = watchlist.watch_list(_streak_panel(spark, qualifying, days=20), ["strict"], LOW_SCREEN).cache()
+    listed = watchlist.watch_list(panel_of(spark, A="..xxx....xx..")).cache()
     labels = spark.createDataFrame([("A", "制造 / 电子")], "symbol string, industry string")
     info = spark.createDataFrame([("880001", "概念", "板", "BK1", None, 1)], market(spark).block_info.schema)
     members = spark.createDataFrame([("A", "880001"), ("A", "880001")], "stock_symbol string, block_code string")
-    entries = reports.new_entries(listed, labels, day(10)).collect()
+    entries = reports.new_entries(listed, labels, day(9)).collect()
     assert [(r["position"], r["symbol"], r["industry"], r["last_exit_date"]) for r in entries] == [
         (1, "A", "制造 / 电子", day(4))]
     # Day 5 has no list rows: the exits still show, against the previous list date.
     exits = reports.list_exits(listed, labels, day(5)).collect()
-    assert [(r["symbol"], r["days_before_exit"], r["price"]) for r in exits] == [("A", 5, 10.0)]
-    assert reports.previous_list_date(listed, day(10)).first()["prev_date"] == day(4)
-    assert reports.list_exits(listed, labels, day(0)).count() == 0
-    board = reports.day_board(listed, labels, info, members, day(12), block_name="板").collect()
-    assert [(r["symbol"], r["consecutive_days"], r["floatmv_100m"]) for r in board] == [("A", 3, 10.0)]
-    assert reports.day_board(listed, labels, info, members, day(12), block_name="别的").count() == 0
-    summary = reports.board_summary(listed, labels, info, members, day(10)).first()
+    assert [(r["symbol"], r["days_before_exit"], r["price"]) for r in exits] == [("A", 3, 12.5)]
+    assert reports.previous_list_date(listed, day(9)).first()["prev_date"] == day(4)
+    assert reports.list_exits(listed, labels, day(2)).count() == 0
+    board = reports.day_board(listed, labels, info, members, day(10), block_name="板").collect()
+    assert [(r["symbol"], r["consecutive_days"], r["floatmv_100m"]) for r in board] == [("A", 2, 8.0)]
+    assert reports.day_board(listed, labels, info, members, day(10), block_name="别的").count() == 0
+    summary = reports.board_summary(listed, labels, info, members, day(9)).first()
     assert (summary["board_size"], summary["entries"], summary["exits"]) == (1, 1, 0)
-    assert summary["avg_consecutive_days"] == 1.0 and summary["avg_rps50"] == 99.0
-    names = [r["block_name"] for r in reports.blocks_on_board(listed, info, members, day(12)).collect()]
+    assert summary["avg_consecutive_days"] == 1.0 and summary["avg_rps50"] == 97.0
+    names = [r["block_name"] for r in reports.blocks_on_board(listed, info, members, day(10)).collect()]
     assert names == ["板"]

@@ -1,21 +1,17 @@
-"""Whole jobs over a small drifting market with known ranks, lists and block figures."""
+"""Whole jobs over a small market in which the lead changes hands, against plain arithmetic."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
-from pyspark.sql import functions as F
 
-from builders import fixture_a
+from builders import RELAY_DAYS, RELAY_GROWTH, RELAY_TURN, relay_day, relay_market, relay_price
+from relstrength.config import RETURN_HORIZONS
 from relstrength.operators import blocks, stocks, watchlist
 
-START = dt.date(2023, 1, 3)
-
 
 @pytest.fixture(scope="module")
 def market(spark):
-    return fixture_a(spark)
+    return relay_market(spark)
 
 
 @pytest.fixture(scope="module")
@@ -23,46 +19,51 @@ def strength(market):
     return stocks.stock_strength(market).cache()
 
 
-def test_first_ranked_day_and_row_count(strength):
-    assert strength.agg(F.min("trade_date")).first()[0] == START + dt.timedelta(days=5)
-    assert strength.count() == 1475
+def plain_ranks(i: int, n: int) -> dict[str, float]:
+    """Ranks of the returns over ``n`` bars up to day ``i``."""
+    returns = {s: relay_price(s, i) / relay_price(s, i - n) for s in RELAY_GROWTH}
+    return {s: 100 * sum(other < r for other in returns.values()) / (len(returns) - 1) for s, r in returns.items()}
 
 
-def test_every_rank_orders_the_drift(strength):
-    for n in (5, 10, 20, 50, 120, 250):
-        rows = strength.filter(F.col(f"rps{n}").isNotNull()).groupBy("trade_date").agg(
-            F.sort_array(F.collect_list(F.struct("symbol", f"rps{n}"))).alias("r")
-        )
-        for row in rows.limit(50).collect():
-            assert [x[1] for x in row["r"]] == [0.0, 25.0, 50.0, 75.0, 100.0]
+def test_ranks_follow_returns_on_every_horizon(strength):
+    rows = {(r["symbol"], r["trade_date"]): r for r in strength.collect()}
+    assert set(rows) == {(s, relay_day(i)) for s in RELAY_GROWTH for i in range(5, RELAY_DAYS)}
+    for i in range(5, RELAY_DAYS):
+        for n in RETURN_HORIZONS:
+            expected = plain_ranks(i, n) if i >= n else dict.fromkeys(RELAY_GROWTH)
+            assert {s: rows[s, relay_day(i)][f"rps{n}"] for s in RELAY_GROWTH} == pytest.approx(expected)
 
 
-def test_long_horizons_are_null_before_enough_bars(strength):
-    day = strength.filter(F.col("trade_date") == START + dt.timedelta(days=149))
-    assert day.filter(F.col("rps120").isNull()).count() == 0
-    assert day.filter(F.col("rps250").isNotNull()).count() == 0
+def test_the_new_leader_joins_the_strict_list_with_a_full_history(strength):
+    listed = sorted(watchlist.watch_list(strength, ["strict"]).collect(), key=lambda r: r["trade_date"])
+    assert [(r["symbol"], r["trade_date"], r["consecutive_days"]) for r in listed] == [
+        ("002202", relay_day(i), i - 249) for i in range(250, RELAY_DAYS)]
+    assert {(r["join_date"], r["last_exit_date"]) for r in listed} == {(relay_day(250), None)}
 
 
-def test_strict_and_loose_lists(strength):
-    strict = watchlist.watch_list(strength, ["strict"])
-    assert [r[0] for r in strict.select("symbol").distinct().collect()] == ["000005"]
-    assert strict.count() == 50
-    assert strict.agg(F.min("trade_date")).first()[0] == START + dt.timedelta(days=250)
-    loose = watchlist.watch_list(strength, ["loose"])
-    assert [r[0] for r in loose.select("symbol").distinct().collect()] == ["000005"]
-    assert loose.count() == 250
-    assert loose.agg(F.min("trade_date")).first()[0] == START + dt.timedelta(days=50)
+def test_the_loose_list_takes_whoever_leads_on_any_horizon(strength):
+    expected = set()
+    for i in range(50, RELAY_DAYS):
+        leaders = {s for n in (50, 120, 250) if i >= n for s, r in plain_ranks(i, n).items() if r == 100}
+        highs = {s: max(relay_price(s, d) for d in range(max(0, i - 249), i + 1)) for s in leaders}
+        expected |= {(s, relay_day(i)) for s in leaders if relay_price(s, i) >= 0.6 * highs[s]}
+    listed = watchlist.watch_list(strength, ["loose"])
+    assert {(r["symbol"], r["trade_date"]) for r in listed.collect()} == expected
+    assert {s for s, _ in expected} >= {"601101", "002202"}
 
 
 def test_block_days_and_ranks(market):
-    daily = blocks.block_daily(market).cache()
-    a = daily.filter(F.col("block_code") == "880001").collect()
-    b = daily.filter(F.col("block_code") == "880002").collect()
-    assert len(a) == 300 and len(b) == 300
-    assert all(r["member_count"] == 3 and r["rising_count"] == 0 and r["limit_up_count"] == 0 for r in a)
-    assert all(r["member_count"] == 3 and r["rising_count"] == 2 and r["limit_up_count"] == 0 for r in b)
-    assert a[0]["block_pct_1d"] == pytest.approx(-0.05)
-    assert b[0]["block_pct_1d"] == pytest.approx(0.05)
-    ranked = blocks.block_strength(market)
-    ranks = {r["block_code"]: r["bkrps5"] for r in ranked.filter(F.col("trade_date") == START + dt.timedelta(days=30)).collect()}
-    assert ranks == {"880001": 0.0, "880002": 100.0}
+    daily = {(r["block_code"], r["trade_date"]): r for r in blocks.block_daily(market).collect()}
+    assert len(daily) == 2 * RELAY_DAYS
+    early, late = relay_day(RELAY_TURN), relay_day(RELAY_TURN + 1)
+    figures = lambda r: (r["member_count"], r["rising_count"], r["limit_up_count"])
+    assert daily["881701", early]["block_pct_1d"] == pytest.approx(0.15) and figures(daily["881701", early]) == (2, 1, 0)
+    assert daily["881701", late]["block_pct_1d"] == pytest.approx(0.05) and figures(daily["881701", late]) == (2, 1, 0)
+    assert daily["885702", early]["block_pct_1d"] == pytest.approx(-0.05)
+    assert daily["885702", relay_day(0)]["block_pct_1d"] is None
+    ranked = [r for r in blocks.block_strength(market).collect() if r["trade_date"] == relay_day(100)]
+    assert {r["block_code"]: r["bkrps5"] for r in ranked} == {"881701": 100.0, "885702": 0.0}
+
+
+def test_repeated_memberships_count_each_time(market):
+    assert {r["block_code"]: r["member_count"] for r in blocks.block_member_count(market.block_members).collect()} == {"881701": 2, "885702": 3}
