@@ -11,7 +11,8 @@ trading span bounds.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -141,6 +142,49 @@ def watch_list(
     return out.select(*WATCH_LIST_COLUMNS)
 
 
+def renumbered(before: Collection, after: Collection) -> bool:
+    """Whether market days changed anywhere but after the last one known, which shifts the numbers of later days."""
+    changed = set(before) ^ set(after)
+    return bool(changed) and bool(before) and min(changed) < max(before)
+
+
+def continued_list(
+    listed: DataFrame,
+    fresh: DataFrame,
+    spans: Sequence[tuple],
+    calendar: DataFrame,
+    versions: Sequence[str] = DEFAULT_VERSIONS,
+    screens: ScreenConfig = DEFAULT_SCREENS,
+    all_symbols: bool = False,
+) -> DataFrame:
+    """List rows from the first of ``spans`` on, after the strength of those date ranges was computed anew.
+
+    A stock's streaks follow from the days it was listed, so the stored list
+    ``listed`` is all the state that they need: its rows outside the spans join
+    the rows of ``fresh`` that pass the screen. Only stocks whose listed days or
+    values changed are counted again, from their own rows; the others keep their
+    stored rows. ``all_symbols`` counts every stock again, for when market days
+    were renumbered. ``listed`` and ``fresh`` should be stored tables.
+    """
+    day = F.col("trade_date")
+    inside = reduce(Column.__or__, [day.between(F.lit(start).cast("date"), F.lit(end).cast("date")) for start, end in spans])
+    first = F.lit(min(start for start, _ in spans)).cast("date")
+    mine = listed.filter(F.col("formula_version").isin(list(versions)))
+    passing = qualified_rows(fresh, versions, screens)
+    stored = mine.select(*passing.columns)
+    days = stored.filter(~inside).unionByName(passing)
+    who = ["formula_version", "symbol"]
+    if all_symbols:
+        changed = days.select(*who).unionByName(stored.select(*who)).distinct()
+    else:
+        was = stored.filter(inside)
+        changed = was.exceptAll(passing).unionByName(passing.exceptAll(was)).select(*who).distinct()
+    changed = broadcast_if_small(changed)
+    counted = with_runs(days.join(changed, who, "left_semi"), calendar).select(*WATCH_LIST_COLUMNS)
+    kept = mine.join(changed, who, "left_anti").select(*WATCH_LIST_COLUMNS)
+    return kept.unionByName(counted).filter(day >= first)
+
+
 def list_runs(strength: DataFrame, versions: Sequence[str] = DEFAULT_VERSIONS, screens: ScreenConfig = DEFAULT_SCREENS):
     """One row per unbroken stay on the list: first and last date, length, and whether it is ongoing."""
     cal = trading_calendar(strength)
