@@ -5,7 +5,9 @@ hash. Equal strings have equal anchors, so a string whose anchor occurs once in
 the corpus is unique. Neighbouring strings with one anchor form a stretch. A
 stretch that occurs again as a whole is dealt with by its hash; stretches that
 share an anchor but differ go to the anchor's shard, where a suffix array and its
-common prefixes show which of their strings are equal.
+common prefixes show which of their strings are equal. The few anchors with more
+stretches than a shard holds, such as a passage set in very many surroundings,
+have their strings compared one by one over the whole cluster instead.
 """
 
 from __future__ import annotations
@@ -26,8 +28,8 @@ from relstrength.llm.words import BYTE_VALUES, FACTOR, INVERSE, mixed, power_tab
 
 LENGTH, GRAM = 100, 50
 _PIECE = 1 << 19
-#: Bytes whose suffixes are sorted at once, unless one anchor has more.
-SHARD_BYTES = 1_500_000
+#: A shard ends once it has this many bytes; one anchor adds ``SHARD_STRETCHES`` of 150 bytes at most.
+SHARD_BYTES, SHARD_STRETCHES = 400_000, 3_000
 _STRETCH = "doc_id long, hash long, anchor long, content long, start long, strings int"
 _RESULT = StructType([StructField("text", BinaryType()), *[StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")]])
 
@@ -93,6 +95,23 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, names=["doc_id", "hash", "anchor", "start", "part"])
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place and hash of every 100-byte string in the listed stretches."""
+    for batch in _cut_out(batches):
+        rows, contents, starts = [], [], []
+        for i, (start, part) in enumerate(zip(batch.column("start").to_pylist(), batch.column("part"))):
+            sums = _running_hash(np.frombuffer(part.as_buffer(), dtype=np.uint8))
+            n = len(sums) - LENGTH
+            contents.append((sums[LENGTH:] - sums[:n]) * power_table(INVERSE, n))
+            rows.append(np.full(n, i))
+            starts.append(start + np.arange(n))
+        if rows:
+            at = pa.array(np.concatenate(rows))
+            columns = [batch.column(c).take(at) for c in ("doc_id", "hash", "anchor")]
+            columns += [pa.array(mixed(np.concatenate(contents)).view(np.int64)), pa.array(np.concatenate(starts))]
+            yield pa.record_batch(columns, names=["doc_id", "hash", "anchor", "content", "start"])
+
+
 def repeats(parts: list[bytes], places: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """(part, first, last) runs of 100-byte strings of ``parts`` that also start at an earlier place."""
     order_of = sorted(range(len(parts)), key=places.__getitem__)
@@ -183,13 +202,26 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     whole = found.join(firsts.filter("first < last").select(*key, "first"), key).filter(place > F.col("first"))
     whole = whole.select("doc_id", "hash", F.col("start").alias("first"), (F.col("start") + F.col("strings") + LENGTH - 1).alias("end"))
 
-    several = firsts.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    wanted = firsts.join(several, "anchor", "left_semi").groupBy("first.doc_id", "first.hash")
-    wanted = work.save(wanted.agg(F.collect_list(F.struct("anchor", "first.start", "strings")).alias("wanted")), "wanted")
-    parts = likely_in(known, "doc_id", wanted.select("doc_id")).dropDuplicates(["doc_id", "hash"]).join(wanted, ["doc_id", "hash"])
-    parts = parts.select("doc_id", "hash", "text", "wanted").mapInArrow(_cut_out, "doc_id long, hash long, anchor long, start long, part binary")
-    sharded = parts.repartition("anchor").sortWithinPartitions("anchor")
-    partly = sharded.mapInArrow(_shards, "doc_id long, hash long, first long, end long")
+    several = work.save(firsts.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1"), "several")
+
+    def stretches_of(anchors: DataFrame, name: str) -> DataFrame:
+        """The texts that first hold stretches of ``anchors``, with a list of these."""
+        wanted = firsts.join(anchors.select("anchor"), "anchor", "left_semi").groupBy("first.doc_id", "first.hash")
+        wanted = work.save(wanted.agg(F.collect_list(F.struct("anchor", "first.start", "strings")).alias("wanted")), name)
+        texts = likely_in(known, "doc_id", wanted.select("doc_id")).dropDuplicates(["doc_id", "hash"]).join(wanted, ["doc_id", "hash"])
+        return texts.select("doc_id", "hash", "text", "wanted")
+
+    parts = stretches_of(several.filter(F.col("n") <= SHARD_STRETCHES), "wanted")
+    parts = parts.mapInArrow(_cut_out, "doc_id long, hash long, anchor long, start long, part binary")
+    partly = parts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_shards, "doc_id long, hash long, first long, end long")
+
+    common = several.filter(F.col("n") > SHARD_STRETCHES)
+    if common.limit(1).count():
+        singles = stretches_of(common, "common").mapInArrow(_strings, "doc_id long, hash long, anchor long, content long, start long")
+        singles = work.save(singles, "strings")
+        earliest = singles.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last")
+        later = singles.join(earliest.select("anchor", "content", "first"), ["anchor", "content"]).filter(place > F.col("first"))
+        partly = partly.union(later.select("doc_id", "hash", F.col("start").alias("first"), (F.col("start") + LENGTH).alias("end")))
 
     spans = whole.union(partly).groupBy("doc_id", "hash").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
     spans = work.save(spans, "spans")
