@@ -55,6 +55,11 @@ class Workspace:
         self._written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    @property
+    def written(self) -> set[str]:
+        """Names of the tables that ``save`` wrote and ``drop`` has not removed."""
+        return set(self._written)
+
     def drop(self, *names: str) -> None:
         """Removes tables written by ``save`` that no later step reads."""
         for name in names:
