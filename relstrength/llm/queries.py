@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,8 +50,12 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def private_data(spark: SparkSession, folder: str, key: str = "change me") -> DataFrame:
-    """Documents with personal data and secrets replaced by surrogates that follow from ``key``."""
+def private_data(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Documents with personal data and secrets replaced by surrogates that follow from ``key``.
+
+    Without one, a key is drawn that nobody learns; other runs then give other surrogates.
+    """
+    key = key or secrets.token_hex(32)
     return surrogates.with_surrogates(_table(spark, folder, "documents").select("doc_id", "text"), key)
 
 

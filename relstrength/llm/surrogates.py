@@ -2,9 +2,10 @@
 
 E-mail addresses, phone numbers, card and account numbers, IP addresses, keys
 and titled names are found by pattern. Each value gets a replacement that follows
-from a secret key: of the same type and format, in the same script, names with
-the gender of their title. The same value, however it is written, gets the same
-replacement everywhere. All values of the corpus are checked against each other:
+from a secret key: of the same type and format, check digits included, in the same
+script, given names with the gender of their title. Names are replaced word by
+word, also where they recur in the document without a title. The same value,
+however it is written, gets the same replacement everywhere. All values of the corpus are checked against each other:
 where two replacements agree, or one is another person's real value, a further
 draw is made until all are distinct.
 """
@@ -20,37 +21,69 @@ _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 #: Titles that tell a gender: English, German, French, Spanish, Russian.
 FEMALE = "Mrs|Ms|Miss|Frau|Mme|Madame|Señora|Sra|госпожа|г-жа"
 MALE = "Mr|Sir|Herr|Monsieur|Señor|Sr|господин|г-н"
+NEUTRAL = "Dr|Prof|Professor"
+_TITLE = rf"^(?:{FEMALE}|{MALE}|{NEUTRAL})\.? "
+_WORD = r"\p{Lu}[\p{L}'’-]*\p{L}"
+_NAME = rf"\.? {_WORD}(?: {_WORD})*" + _END
 #: In order: where two kinds fit, the first is taken.
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "address": _START + r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)" + r"(?!\.?\d)",
     "phone": r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}" + _END
     + r"|(?<![\p{L}\p{N}+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}" + _END + "|" + _START + r"\d{3}[ .-]\d{3}[ .-]\d{4}" + _END,
-    "number": _START + r"(?:\d{3}-\d{2}-\d{4}|\d(?:[ -]?\d){12,18}|[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)" + _END,
+    "card": _START + r"(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})" + _END,
+    "number": _START + r"\d{3}-\d{2}-\d{4}" + _END,
+    "account": _START + r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?" + _END,
     "secret": _START + r"(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk-[A-Za-z0-9-]{20,100})" + _END,
-    "woman": _START + rf"(?:{FEMALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
-    "man": _START + rf"(?:{MALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "woman": _START + rf"(?:{FEMALE})" + _NAME,
+    "man": _START + rf"(?:{MALE})" + _NAME,
+    "person": _START + rf"(?:{NEUTRAL})" + _NAME,
 }
+TITLED = ("woman", "man", "person")
+# The groups of a card's separators are the only ones.
 PATTERN = "|".join(f"(?:{p})" for p in KINDS.values())
+#: What keys begin with, by which their kind is known.
+_KEY_PREFIX = "^(?:AKIA|gh[pousr]_|sk-)"
 #: A plus and a country's calling code.
 CALLING_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _DIGITS, _LATIN, _CYRILLIC, _GREEK = "0123456789", "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω"
 _VOWELS, _OPENINGS = {_LATIN: "aeiou", _CYRILLIC: "аеиоу"}, {_LATIN: "bdfgklmnprstv", _CYRILLIC: "бвгдклмнпрстз"}
 
 
+def _let(value: Column, then) -> Column:
+    """``then`` of a value that is computed once."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def _remainder(account: Column) -> Column:
+    """An account number, its first four characters moved to the end, modulo 97; letters count from 10."""
+    moved = F.upper(F.concat(F.substring(account, 5, 99), F.substring(account, 1, 4)))
+
+    def step(rest: Column, c: Column) -> Column:
+        code = F.ascii(c)
+        return F.pmod(F.when(code < 58, rest * 10 + code - 48).otherwise(rest * 100 + code - 55), F.lit(97))
+
+    return F.aggregate(F.filter(F.split(moved, ""), lambda c: c != ""), F.lit(0), step)
+
+
 def _kind(value: Column) -> Column:
-    found = F.lit("man")
-    for kind in reversed(list(KINDS)[:-1]):
+    """The kind of a found value: ``word`` for part of a name, ``none`` for a number whose check digits are wrong."""
+    found = F.lit("word")
+    for kind in reversed(KINDS):
         found = F.when(value.rlike(f"^(?:{KINDS[kind]})$"), kind).otherwise(found)
-    return found
+    joined = F.regexp_replace(value, "[ -]", "")
+    wrong = ((found == "card") & ~F.call_function("luhn_check", joined)) | ((found == "account") & (_remainder(joined) != 1))
+    return F.when(wrong, "none").otherwise(found)
 
 
 def _core(value: Column, kind: Column) -> Column:
-    """What ways of writing a value have in common: no separators, case or title."""
-    name = F.regexp_replace(value, rf"^(?:{FEMALE}|{MALE})\.? ", "")
+    """What ways of writing a value have in common: no separators or case."""
     joined = F.regexp_replace(value, r"[^\p{L}\p{N}+]", "")
-    plain = F.when(kind.isin("woman", "man"), name).when(kind.isin("phone", "number"), joined).otherwise(value)
-    return F.when(kind == "secret", plain).otherwise(F.lower(plain))
+    return F.when(kind == "secret", value).otherwise(F.lower(F.when(kind.isin("phone", "number", "card", "account"), joined).otherwise(value)))
+
+
+def _name_words(value: Column) -> Column:
+    return F.split(F.regexp_replace(value, _TITLE, ""), " ")
 
 
 def _digest(key: str, kind: Column, core: Column, draw: Column) -> Column:
@@ -103,38 +136,58 @@ def _phone(value: Column, digest: Column, core: Column, draw: Column) -> Column:
     return F.aggregate(F.filter(F.split(value, ""), lambda c: c != ""), start, step, lambda s: F.concat(s["out"], s["left"]))
 
 
-def _name(value: Column, digest: Column, female: Column, draw: Column) -> Column:
-    """Each name word as syllables of its script; given names end by gender, later draws are longer."""
+def _word(word: Column, digest: Column, draw: Column) -> Column:
+    """A name word as syllables of its script, each a consonant and a vowel; later draws are longer."""
 
-    def word(w: Column, n: Column) -> Column:
-        def built(letters: str) -> Column:
-            syllable = lambda k: F.concat(_drawn(digest, n * 12 + k * 2, _OPENINGS[letters]), _drawn(digest, n * 12 + k * 2 + 1, _VOWELS[letters]))
-            ending = F.when(female, _VOWELS[letters][0]).otherwise(_OPENINGS[letters][7])
-            body = F.transform(F.sequence(F.lit(0), F.lit(2) + F.floor(draw / 4).cast("int")), syllable)
-            return F.concat(F.array_join(body, ""), F.when(n == 0, F.concat(F.lit(_OPENINGS[letters][5]), ending)).otherwise(""))
+    def built(letters: str) -> Column:
+        syllable = lambda k: F.concat(_drawn(digest, k * 2, _OPENINGS[letters]), _drawn(digest, k * 2 + 1, _VOWELS[letters]))
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(2) + F.floor(draw / 4).cast("int")), syllable), "")
 
-        new = F.when(w.rlike(r"^\p{IsCyrillic}"), built(_CYRILLIC)).otherwise(built(_LATIN))
-        return F.when(w == F.upper(w), F.upper(new)).when(w == F.lower(w), new).otherwise(F.initcap(new))
+    return F.when(word.rlike(r"^\p{IsCyrillic}"), built(_CYRILLIC)).otherwise(built(_LATIN))
 
-    return F.array_join(F.transform(F.split(value, " "), word), " ")
+
+def _given(word: Column, new: Column, women: Column, men: Column) -> Column:
+    """A given name ends by gender, as no other does; the case follows ``word``."""
+    cyrillic = word.rlike(r"^\p{IsCyrillic}")
+    ending = F.when(F.array_contains(women, word), F.when(cyrillic, "нна").otherwise("nna")).when(
+        F.array_contains(men, word), F.when(cyrillic, "н").otherwise("n")
+    )
+    whole = F.concat(new, F.coalesce(ending, F.lit("")))
+    return F.when((word == F.upper(word)) & (F.length(word) > 1), F.upper(whole)).otherwise(F.initcap(whole))
+
+
+def _card(value: Column, digest: Column) -> Column:
+    """The first digit stays, the last makes the number valid."""
+    body = F.concat(F.substring(value, 1, 1), _same_shape(F.substring(value, F.lit(2), F.length(value) - 2), digest, F.lit(False)))
+    last = lambda b: F.get(F.filter(F.array(*map(F.lit, _DIGITS)), lambda d: F.call_function("luhn_check", F.concat(F.regexp_replace(b, "[ -]", ""), d))), F.lit(0))
+    return _let(body, lambda b: F.concat(b, last(b)))
+
+
+def _account(value: Column, digest: Column) -> Column:
+    """The country stays, the check digits fit the new number."""
+    country = F.substring(value, 1, 2)
+    check = lambda rest: F.lpad((98 - _remainder(F.concat(country, F.lit("00"), F.regexp_replace(rest, " ", "")))).cast("string"), 2, "0")
+    return _let(_same_shape(F.substring(value, 5, 99), digest, F.lit(False)), lambda rest: F.concat(country, check(rest), rest))
 
 
 def _surrogate(value: Column, kind: Column, core: Column, draw: Column, key: str) -> Column:
     digest = _digest(key, kind, core, draw)
-    title = F.regexp_extract(value, rf"^(?:{FEMALE}|{MALE})\.? ", 0)
-    name = F.regexp_replace(value, rf"^(?:{FEMALE}|{MALE})\.? ", "")
+    prefix = F.regexp_extract(value, _KEY_PREFIX, 0)
+    secret = F.concat(prefix, _same_shape(F.regexp_replace(value, _KEY_PREFIX, ""), digest, F.lower(value).rlike("^[0-9a-f]+$")))
     octets = F.transform(F.sequence(F.lit(1), F.lit(7), F.lit(2)), lambda i: (F.pmod(F.conv(F.substring(digest, i * 4, F.lit(4)), 16, 10).cast("long"), F.lit(254)) + 1).cast("string"))
     ending = F.regexp_extract(value, r"\.[\p{L}\p{N}-]+$", 0)
     address = F.concat(
         F.when(draw > 4, F.substring(digest, 100, 8)).otherwise(""), _same_shape(F.regexp_replace(value, r"\.[\p{L}\p{N}-]+$", ""), digest, F.lit(False)), ending
     )
-    hexadecimal = (kind == "secret") & F.lower(value).rlike("^[0-9a-f]+$")
     return (
         F.when(kind == "address", F.array_join(octets, "."))
         .when(kind == "email", address)
         .when(kind == "phone", _phone(value, digest, core, draw))
-        .when(kind.isin("woman", "man"), F.concat(title, _name(name, digest, kind == "woman", draw)))
-        .otherwise(_same_shape(value, digest, hexadecimal))
+        .when(kind == "word", _word(value, digest, draw))
+        .when(kind == "secret", secret)
+        .when(kind == "card", _card(value, digest))
+        .when(kind == "account", _account(value, digest))
+        .otherwise(_same_shape(value, digest, F.lit(False)))
     )
 
 
@@ -161,34 +214,59 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_replaced`` added.
 
     ``key`` is secret: with it, anyone can test a guess. Equal values get equal
-    surrogates over the whole corpus, different values different ones. Null,
-    empty and clean texts stay as they are. Rows equal in id and text come out
-    alike. An existing column ``n_replaced`` is replaced.
+    surrogates over the whole corpus, different values different ones. Card and
+    account numbers count only with right check digits, so other rows of digits
+    stay. Null, empty and clean texts stay as they are. Rows equal in id and text
+    come out alike; an empty table gives no rows. Other columns may have any name;
+    an existing column ``n_replaced`` is replaced. Originals are stored only while
+    this runs.
     """
-    work = Workspace(docs.sparkSession)
-    found = F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))
+    work, columns = Workspace(docs.sparkSession), [c for c in docs.columns if c != "n_replaced"]
+    own = docs.select(F.col("text").cast("string").alias("text"), F.col("doc_id").cast("long").alias("id"), F.struct(*columns).alias("row"))
+    # Names that a title gives away are looked for again, without it, in the same document.
+    first = F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))
+    titled = lambda titles: F.filter("first", lambda v: v.rlike(rf"^(?:{titles})\.? \p{{Lu}}"))
+    given = lambda titles: F.transform(F.filter(titled(titles), lambda v: F.size(_name_words(v)) > 1), lambda v: F.get(_name_words(v), F.lit(0)))
+    names = F.array_distinct(F.flatten(F.transform(titled(f"{FEMALE}|{MALE}|{NEUTRAL}"), _name_words)))
+    found = own.select("*", first.alias("first")).select("*", names.alias("names"), given(FEMALE).alias("women"), given(MALE).alias("men"))
+    again = F.concat(F.lit(PATTERN + "|" + _START + "(?:"), F.array_join("names", "|"), F.lit(")" + _END))
+    found = found.withColumn("pattern", F.when(F.size("names") > 0, again))
+    values = F.when(F.col("pattern").isNotNull(), F.regexp_extract_all("text", F.col("pattern"), F.lit(0))).otherwise(F.col("first"))
     # Stored, as the search costs far more than writing the texts and four steps need its result.
-    docs = work.save(docs.drop("n_replaced").withColumn("_found", found), "found")
-    has_any = F.coalesce(F.size("_found"), F.lit(0)) > 0
-    clean = docs.filter(~has_any).drop("_found").withColumn("n_replaced", F.lit(0).cast("long"))
-    marked = docs.filter(has_any)
-
-    one = F.explode(F.array_distinct("_found")).alias("value")
-    values = marked.select("doc_id", F.xxhash64("text").alias("hash"), one).withColumn("kind", _kind(F.col("value")))
-    values = values.select("doc_id", "hash", "kind", _core(F.col("value"), F.col("kind")).alias("core"))
-    redrawn = _draws(values.select("kind", "core").distinct(), key, work)
+    found = work.save(found.withColumn("found", values).drop("text", "first", "names"), "found").withColumn("text", F.col("row.text").cast("string"))
+    has_any = F.coalesce(F.size("found"), F.lit(0)) > 0
+    marked = found.filter(has_any).withColumn("hash", F.xxhash64("text"))
+    part = lambda kind, core: F.struct(kind.alias("kind"), core.alias("core"))
+
+    def parts(value: Column) -> Column:
+        """What is drawn for: each word of a name, or the value."""
+        words = F.transform(_name_words(value), lambda w: part(F.lit("word"), F.lower(w)))
+        return _let(_kind(value), lambda kind: F.when(kind.isin("word", *TITLED), words).otherwise(F.array(part(kind, _core(value, kind)))))
+
+    drawn = marked.select("id", "hash", F.explode(F.array_distinct(F.flatten(F.transform("found", parts)))).alias("part"))
+    drawn = drawn.select("id", "hash", "part.*").filter("kind <> 'none'")
+    redrawn = _draws(drawn.select("kind", "core").distinct(), key, work)
     name = F.concat_ws("\x1f", "kind", "core")
-    again = values.distinct().join(redrawn, ["kind", "core"]).groupBy(F.col("doc_id").alias("_id"), F.col("hash").alias("_hash"))
-    again = again.agg(F.map_from_entries(F.collect_list(F.struct(name, "draw"))).alias("_draws"))
+    again = drawn.distinct().join(redrawn, ["kind", "core"]).groupBy(F.col("id").alias("of"), F.col("hash").alias("of_hash"))
+    again = again.agg(F.map_from_entries(F.collect_list(F.struct(name, "draw"))).alias("draws"))
 
-    def replaced(value: Column) -> Column:
-        kind = _kind(value)
+    def new(value: Column, kind: Column) -> Column:
         core = _core(value, kind)
-        draw = F.coalesce(F.try_element_at(F.col("_draws"), F.concat_ws("\x1f", kind, core)), F.lit(0))
+        draw = F.coalesce(F.try_element_at(F.col("draws"), F.concat_ws("\x1f", kind, core)), F.lit(0))
         return _surrogate(value, kind, core, draw, key)
 
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    parts = F.arrays_zip(F.split("text", PATTERN, -1).alias("kept"), F.transform("_found", replaced).alias("new"))
-    text = F.array_join(F.transform(parts, lambda p: F.concat(p["kept"], F.coalesce(p["new"], F.lit("")))), "")
-    rewritten = marked.join(again, same, "left").withColumn("text", text).withColumn("n_replaced", F.size("_found").cast("long"))
-    return clean.unionByName(rewritten.select(*clean.columns))
+    def replaced(value: Column) -> Column:
+        words = F.transform(_name_words(value), lambda w: _given(w, new(w, F.lit("word")), F.col("women"), F.col("men")))
+        named = F.concat(F.regexp_extract(value, _TITLE, 0), F.array_join(words, " "))
+        return _let(_kind(value), lambda kind: F.when(kind == "none", value).when(kind.isin("word", *TITLED), named).otherwise(new(value, kind)))
+
+    same = F.col("id").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("of_hash"))
+    joined = marked.join(again, same, "left").withColumn("new", F.transform("found", replaced))
+    kept = F.split("text", F.coalesce("pattern", F.lit(PATTERN)), F.lit(-1)).alias("kept")
+    text = F.array_join(F.transform(F.arrays_zip(kept, "new"), lambda p: F.concat(p["kept"], F.coalesce(p["new"], F.lit("")))), "")
+    changed = F.size(F.filter(F.arrays_zip("found", "new"), lambda p: p["found"] != p["new"])).cast("long")
+    rewritten = joined.select("row", text.alias("text"), changed.alias("n_replaced"))
+    result = found.filter(~has_any).select("row", "text", F.lit(0).cast("long").alias("n_replaced")).union(rewritten)
+    result = work.save(result.select(F.col("row").withField("text", F.col("text")).alias("row"), "n_replaced"), "replaced")
+    work.drop(*work.written - {"replaced"})
+    return result.select("row.*", "n_replaced")
