@@ -1,12 +1,17 @@
 """From raw documents to token files for training, in five stages.
 
 Each stage takes what the one before it kept; ``run`` applies them in turn and
-stores every result, so a stage never recomputes an earlier one.
+stores every result, so a stage never recomputes an earlier one. Every stage
+takes null and empty texts, repeated rows and empty tables: a text without words
+is rejected by the first stage, and no rows give no rows. Further columns of the
+documents go along, whatever their names, up to the token files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from relstrength.functions.lineage import Workspace
 from relstrength.llm import decontamination, mixing, near_duplicates, quality, token_files
@@ -35,9 +40,20 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     return mixing.mixed(docs)
 
 
+def stored_order(docs: DataFrame) -> Column | None:
+    """The place of each row in the files that ``docs`` was read from; None for rows that no file holds."""
+    number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    place = F.coalesce(number, F.lit(0)) * F.lit(1 << 40) + F.col("_metadata.row_index")
+    try:
+        docs.select(place)
+    except AnalysisException:
+        return None
+    return place
+
+
 def token_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Writes the token files and returns each document's place in them."""
-    return token_files.token_files(docs, vocabulary("word_bpe_49k.json"), end_id=1)
+    """Writes the token files in the order of the mix and returns each document's place in them."""
+    return token_files.token_files(docs, vocabulary("word_bpe_49k.json"), end_id=1, order=stored_order(docs))
 
 
 STAGES = [

@@ -128,7 +128,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, out: str = "hits") ->
     )
     words = items.mapInArrow(_item_words, "key long, item_id string, words array<long>")
     matches = shifts.join(words, "key").groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("item_id", "words", "shifts")).alias("matches"))
-    found = docs.drop(out).join(matches, F.col("doc_id").eqNullSafe(F.col("of")), "left").withColumn(out, _hits("text", "matches"))
-    h = F.col(out)
+    # The caller's columns travel as one, so that none can clash with those of the search.
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != out]).alias("row"))
+    found = rows.join(matches, F.col("row.doc_id").eqNullSafe(F.col("of")), "left").withColumn("found", _hits(F.col("row.text").cast("string"), "matches"))
+    h = F.col("found")
     contaminated = (h.n_hit > 0) & (20 * h.n_hit >= h.n_words)
-    return found.withColumn(out, h.withField("contaminated", contaminated)).drop("of", "matches")
+    return found.select("row.*", h.withField("contaminated", contaminated).alias(out))

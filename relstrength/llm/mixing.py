@@ -96,9 +96,8 @@ def fair_queue(
 
 def mixed(docs: DataFrame, **options: object) -> DataFrame:
     """The mix itself: the columns of ``docs``, each taken copy a row, in order of finish time."""
-    queue = fair_queue(docs, **options)
-    turn = F.explode(F.sequence(F.lit(1), F.col("mix.copies").cast("int"))).alias("turn")
-    copies = queue.filter("mix.copies > 0").select("*", turn)
+    columns = [c for c in docs.columns if c != "mix"]
+    queue = fair_queue(docs, **options).select(F.struct(*columns).alias("row"), "mix")
+    copies = queue.filter("mix.copies > 0").select("*", F.explode(F.sequence(F.lit(1), F.col("mix.copies").cast("int"))).alias("turn"))
     at = F.col("mix.finish") + (F.col("turn") - 1) * F.col("mix.source_size") / F.col("mix.target")
-    ordered = copies.withColumn("mix", at).orderBy("mix", "doc_id")
-    return ordered.select(*[c for c in docs.columns if c != "mix"])
+    return copies.select("row", at.alias("at")).orderBy("at", "row.doc_id").select("row.*")

@@ -109,7 +109,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     later = likely_in(windows, "a", first.select("a")).join(first, ["a", "b"]).filter("at > first")
     covered = later.groupBy("at.doc_id", "at.text_hash").agg(F.collect_set("at.place").alias("places"))
     covered = covered.select(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"), "places")
-    same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.xxhash64("text") == F.col("of_hash"))
-    found = docs.join(covered, same, "left").withColumn("places", _without("text", "places"))
-    kept = [F.col("places.text").alias(c) if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_removed")]
-    return found.select(*kept, "places.n_lines", "places.n_removed")
+    # The caller's columns travel as one, so that none can clash with those of the search.
+    rows = docs.select(F.struct(*[c for c in docs.columns if c not in ("n_lines", "n_removed")]).alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("of_id")) & (F.xxhash64("row.text") == F.col("of_hash"))
+    found = rows.join(covered, same, "left").withColumn("rest", _without(F.col("row.text").cast("string"), "places"))
+    return found.select(F.col("row").withField("text", F.col("rest.text")).alias("row"), "rest.n_lines", "rest.n_removed").select("row.*", "n_lines", "n_removed")

@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -181,13 +181,15 @@ class _SequenceWriter:
 
 
 def write_token_files(
-    docs: DataFrame, definition: str, folder: str, end_id: int, length: int = SEQUENCE, parts: int | None = None
+    docs: DataFrame, definition: str, folder: str, end_id: int, length: int = SEQUENCE, parts: int | None = None,
+    order: Column | None = None,
 ) -> DataFrame:
     """Encodes all texts and writes them to ``folder``; returns one row for each file.
 
     ``definition`` is the content of a tokenizers vocabulary file. ``end_id`` is
     appended to every document. Null and empty texts give the end id alone;
     documents without an id come first, equal ids stand in order of their text.
+    ``order``, if given, is a number or text that documents follow instead.
     The result must be stored before it is read twice, as each evaluation writes
     new files.
     """
@@ -217,11 +219,11 @@ def write_token_files(
     files, name = _opened(folder)
     files.create_dir(name, recursive=True)
     n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-        .repartitionByRange(n, "doc_id")
-        .sortWithinPartitions("doc_id", "text")
-    )
+    own = [F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")]
+    keys = ["doc_id", "text"]
+    if order is not None:
+        own, keys = [*own, order.alias("place")], ["place", *keys]
+    ordered = docs.select(*own).repartitionByRange(n, keys[0]).sortWithinPartitions(*keys)
     return ordered.select(F.spark_partition_id().alias("part"), "doc_id", "text").mapInArrow(write, _MANIFEST)
 
 
@@ -287,7 +289,8 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
     )
 
 
-def token_files(docs: DataFrame, definition: str, end_id: int, length: int = SEQUENCE) -> DataFrame:
-    """Writes the token files to the shared folder and returns their documents."""
+def token_files(docs: DataFrame, definition: str, end_id: int, length: int = SEQUENCE, order: Column | None = None) -> DataFrame:
+    """Writes the token files to the shared folder and returns their documents; see :func:`write_token_files`."""
     work = Workspace(docs.sparkSession)
-    return read_token_files(work.save(write_token_files(docs, definition, f"{work.folder}/ids", end_id, length), "files"))
+    files = write_token_files(docs, definition, f"{work.folder}/ids", end_id, length, order=order)
+    return read_token_files(work.save(files, "files"))
