@@ -9,7 +9,10 @@ on their full sets; links then join them into groups.
 
 Equal sets are taken together before anything else, so copies cost one row each
 however many there are. Candidates of a band are compared in blocks of bounded
-size that yield only the links that connect them, never all pairs.
+size that yield only the links that connect them, never all pairs. A band of
+several blocks shows each of them a few representatives of the whole band. Most
+of its members then stand in one group already, and only the others still meet
+the rest of the band.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relstrength.functions.lineage import Workspace
@@ -29,8 +32,10 @@ from relstrength.llm.words import BLANK_SEPARATED, hashed_words, mixed, shingle_
 
 #: A pair at the threshold of 0.8 shares no band with a probability of 4 in 10 million.
 BANDS, ROWS = 28, 4
-#: Shingles in a block of candidates; a task holds two blocks.
-BLOCK_SHINGLES = 400_000
+#: Shingles and sets in a block of candidates, about; a task holds two blocks.
+BLOCK_SHINGLES, BLOCK_SETS = 400_000, 4_000
+#: Members of a large band that all its blocks see.
+REPRESENTATIVES = 8
 
 
 def shingle_sets(texts: pa.Array, k: int) -> list[np.ndarray]:
@@ -93,66 +98,95 @@ def _sets(k: int):
     return made
 
 
-def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets joined by pairs of the given similarity or more: a forest, not all pairs."""
+def linked(sets: list[np.ndarray], percent: int, groups: list[int] | None = None) -> list[tuple[int, int]]:
+    """Links that join all sets connected by pairs of the given similarity or more: a forest, not all pairs.
+
+    Sets of equal ``groups`` are known to be connected. One set at a time is
+    compared with all others, until those still to come are of one group.
+    Memory follows the number of shingles, not of pairs.
+    """
     n, sizes = len(sets), np.array([len(s) for s in sets], dtype=np.int64)
+    group = np.arange(n) if groups is None else np.unique(np.array(groups), return_inverse=True)[1]
     if n == 2:
         common = len(np.intersect1d(*sets, assume_unique=True))
-        return [(0, 1)] if 100 * common >= percent * (sizes.sum() - common) else []
-    items, owner = np.concatenate(sets), np.repeat(np.arange(n), sizes)
-    _, column, count = np.unique(items, return_inverse=True, return_counts=True)
-    shared = count[column] > 1
-    column, owner = np.unique(column[shared], return_inverse=True)[1], owner[shared]
-    common = np.zeros((n, n), dtype=np.float32)  # whole numbers, exact up to 16 million
-    order = np.argsort(column, kind="stable")
-    column, owner = column[order], owner[order]
-    width = max(1, 4_000_000 // n)
-    for lo in range(0, int(column[-1]) + 1 if len(column) else 0, width):
-        i, j = np.searchsorted(column, [lo, lo + width])
-        held = np.zeros((n, min(width, int(column[-1]) + 1 - lo)), dtype=np.float32)
-        held[owner[i:j], column[i:j] - lo] = 1
-        common += held @ held.T
-    common = common.astype(np.int64)
-    alike = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    links, seen = [], np.zeros(n, dtype=bool)
-    for root in range(n):
-        if seen[root]:
-            continue
-        seen[root], front = True, [root]
-        while front:
-            i = front.pop()
-            new = np.flatnonzero(alike[i] & ~seen)
-            seen[new] = True
-            front.extend(new.tolist())
-            links.extend((i, j) for j in new.tolist())
-    return links
+        return [(0, 1)] if group[0] != group[1] and 100 * common >= percent * (sizes.sum() - common) else []
+    column = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    held = np.zeros(int(column.max()) + 1, dtype=np.int32)
+    links, waiting = [], np.ones(n, dtype=bool)
+    while True:
+        members = np.bincount(group[waiting], minlength=n)
+        rest = np.flatnonzero(waiting & (group != members.argmax()))
+        if not len(rest):
+            return links
+        i = int(rest[0])
+        waiting[i] = False
+        own = column[starts[i] : starts[i + 1]]
+        held[own] = 1
+        common = np.add.reduceat(held[column], starts[:-1]).astype(np.int64)
+        held[own] = 0
+        alike = np.flatnonzero((100 * common >= percent * (sizes[i] + sizes - common)) & (group != group[i]))
+        joined, first = np.unique(group[alike], return_index=True)
+        links.extend((i, int(j)) for j in alike[first])
+        group[np.isin(group, joined)] = group[i]
 
 
 def _compare(percent: int):
     """Links inside each block, from rows sorted by block."""
 
-    def found(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
+    def found(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         nodes = [r[0] for r in rows]
-        links = linked([np.frombuffer(r[1], dtype=np.uint64) for r in rows], percent)
+        links = linked([np.frombuffer(r[2], dtype=np.uint64) for r in rows], percent, [r[1] for r in rows])
         return pa.record_batch([pa.array([nodes[k[i]] for k in links], pa.int64()) for i in (0, 1)], names=["u", "v"])
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, rows = None, []
         for batch in batches:
-            keys = zip(batch.column("band").to_pylist(), batch.column("i").to_pylist(), batch.column("j").to_pylist())
-            for key, node, shingles in zip(keys, batch.column("node").to_pylist(), batch.column("shingles").to_pylist()):
+            keys = zip(*[batch.column(name).to_pylist() for name in ("band", "i", "j")])
+            for key, *row in zip(keys, *[batch.column(name).to_pylist() for name in ("node", "component", "shingles")]):
                 if key != block:
                     if len(rows) > 1:
                         yield found(rows)
                     block, rows = key, []
-                rows.append((node, shingles))
+                rows.append(row)
         if len(rows) > 1:
             yield found(rows)
 
     return made
 
 
-def duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+def _blocks(sets: Column, shingles: Column, block_sets: int) -> Column:
+    return F.greatest(F.ceil(shingles / BLOCK_SHINGLES), F.ceil(sets / block_sets), F.lit(1)).cast("int")
+
+
+def _each(n: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n - 1))
+
+
+def _first_meetings(members: DataFrame) -> DataFrame:
+    """Every member in its own block, and the representatives of a large band in all of its blocks."""
+    order = F.xxhash64("node", "band", F.lit(1))
+    chosen = members.filter("blocks > 1").groupBy("band", "blocks", F.pmod(order, F.lit(REPRESENTATIVES))).agg(F.min_by("node", order).alias("node"))
+    shown = chosen.select("node", "band", _each(F.col("blocks")).alias("i"))
+    return members.select("node", "band", F.col("home").alias("i")).union(shown).distinct().select("*", F.lit(0).alias("j"), F.col("node").alias("component"))
+
+
+def _second_meetings(members: DataFrame, groups: DataFrame, block_sets: int) -> DataFrame:
+    """For large bands, the members outside the band's largest group so far, with all blocks of the band."""
+    placed = members.filter("blocks > 1").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    bands = sizes.groupBy("band").agg(
+        F.max(F.struct("n", "component", "shingles")).alias("most"), F.sum("n").alias("n"), F.sum("shingles").alias("shingles")
+    )
+    others = _blocks(F.col("n") - F.col("most.n"), F.col("shingles") - F.col("most.shingles"), block_sets)
+    bands = bands.filter("n > most.n").select("band", F.col("most.component").alias("largest"), others.alias("others"))
+    open_bands = placed.join(bands, "band")
+    place = F.pmod(F.xxhash64("node", "band", F.lit(2)), F.col("others")).cast("int")
+    apart = open_bands.filter("component <> largest").select("node", "band", place.alias("i"), _each(F.col("blocks")).alias("j"), "component")
+    return open_bands.select("node", "band", _each(F.col("others")).alias("i"), F.col("home").alias("j"), "component").union(apart).distinct()
+
+
+def duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, block_sets: int = BLOCK_SETS) -> DataFrame:
     """One row for each document: doc_id, n_shingles, component_id and kept.
 
     Documents are linked if their sets of ``shingle``-word shingles have a
@@ -161,6 +195,7 @@ def duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
     smallest id that links lead to, the document's own included, and the
     document of that id is ``kept``. Rows of equal id count as one document with
     all their links. Rows without an id are linked with nothing and kept.
+    ``block_sets`` bounds the sets compared in one task; it changes no result.
     """
     spark = docs.sparkSession
     work = Workspace(spark)
@@ -177,16 +212,22 @@ def duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
     )
     # Bands with the same members are compared once.
     bands = bands.filter("n > 1").groupBy("n", "shingles", "who", "least").agg(F.min("band").alias("band"))
-    blocks = F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int")
-    candidates = members.join(bands.select("band", blocks.alias("blocks")), "band")
+    bands = bands.select("band", _blocks(F.col("n"), F.col("shingles"), block_sets).alias("blocks"))
     home = F.pmod(F.xxhash64("node", "band"), F.col("blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: F.struct(F.least(home, o).alias("i"), F.greatest(home, o).alias("j")))
-    candidates = work.save(candidates.select("node", "band", F.explode(pairs).alias("at")).select("node", "band", "at.i", "at.j"), "candidates")
-
-    texts = likely_in(own, "doc_id", candidates.select("node")).mapInArrow(_sets(shingle), "node long, shingles binary")
-    compared = candidates.join(texts, "node").repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
-    links = compared.select("band", "i", "j", "node", "shingles").mapInArrow(_compare(percent), "u long, v long")
-    groups = components(links, work)
+    members = work.save(members.join(bands, "band").withColumn("home", home), "members")
+
+    def compared(meetings: DataFrame) -> DataFrame:
+        texts = likely_in(own, "doc_id", meetings.select("node")).mapInArrow(_sets(shingle), "node long, shingles binary").filter("length(shingles) > 0")
+        rows = meetings.join(texts, "node").repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
+        return rows.select("band", "i", "j", "node", "component", "shingles").mapInArrow(_compare(percent), "u long, v long")
+
+    links = compared(work.save(_first_meetings(members), "first_meetings"))
+    if members.filter("blocks > 1").isEmpty():
+        groups = components(links, work)
+    else:
+        links = work.save(links, "first_links")
+        second = work.save(_second_meetings(members, components(links, work), block_sets), "second_meetings")
+        groups = components(links.union(compared(second)), Workspace(spark))
 
     named = sets.join(groups, "node", "left").select("a", "b", F.coalesce("component", "node").alias("component"))
     found = features.select("doc_id", "n_shingles", "a", "b").join(named, ["a", "b"], "left")
