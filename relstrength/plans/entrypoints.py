@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from relstrength.config import RETURN_HORIZONS, LooseScreen, ScreenConfig, StrictScreen
 from relstrength.functions.lineage import materialize
-from relstrength.operators import backtest, blocks, foresight, limits, reports, sentiment, stocks, support, universe, watchlist, windows
+from relstrength.operators import (
+    backtest, blocks, forecast, foresight, hindsight, limits, peers, reports, sentiment, spells, stocks, support, trades, universe, watchlist, windows,
+)
 from relstrength.operators.ranking import approx_rank_percent
 from relstrength.plans import exports, jobs
 from relstrength.sources import audit, bars
@@ -297,6 +299,44 @@ def watch_list_sector_support(spark: SparkSession, root: str) -> DataFrame:
     return support.watch_list_sector_support(watch_list_strict(spark, root), blocks.block_strength(t), t.block_members)
 
 
+def watch_list_trades(spark: SparkSession, root: str) -> DataFrame:
+    """When each stay on the strict list could be bought and sold, given price limits, and its return."""
+    t = _tables(spark, root)
+    strength = materialize(stocks.stock_strength(t).select("trade_date", "symbol", "name", *watchlist.SCREENED))
+    return trades.watch_list_trades(strength, bars.adjusted_quotes(t))
+
+
+def watch_list_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """The strict list of each evening by the bars delivered until then, beside today's."""
+    t = _tables(spark, root)
+    now = materialize(stocks.stock_strength(t).select("trade_date", "symbol", "name", *watchlist.SCREENED))
+    return hindsight.watch_list_as_known(materialize(hindsight.strength_as_known(t)), now)
+
+
+def walk_forward_score(spark: SparkSession, root: str) -> DataFrame:
+    """Expected 20-bar returns by weights learnt before each month; the weights are stored as a table."""
+    panel = materialize(foresight.strength_with_forward_returns(_tables(spark, root)).select("trade_date", "symbol", *forecast.RANKS, "fwd", "fwd_date"))
+    panel = panel.dropna(subset=forecast.RANKS)
+    weights = session_store(spark).replace("rank_weights", forecast.monthly_weights(panel))
+    return forecast.walk_forward_score(panel, weights)
+
+
+def stock_peers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten stocks that each pool stock moved most like over the last 250 market days."""
+    t = _tables(spark, root)
+    pool = universe.stock_pool(t.symbol_classes, t.symbol_names)
+    n = pool.count()
+    quotes = materialize(stocks.pool_quotes(t, pool, n).select("symbol", "trade_date", "name", "close_qfq"))
+    return peers.stock_peers(quotes, n, t.block_info, t.block_members)
+
+
+def sector_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Each spell in which a sector or theme was strong, with its gain, its leader and what followed."""
+    t = _tables(spark, root)
+    strength = materialize(blocks.block_strength(t))
+    return spells.sector_spells(strength, blocks.block_member_quotes(t), watch_list_strict(spark, root), blocks.pool_block_members(t))
+
+
 # -- reports ---------------------------------------------------------------------------
 def _report_inputs(spark: SparkSession, root: str, version: str = "strict"):
     t = _tables(spark, root)

@@ -77,7 +77,7 @@ def _upto(df: DataFrame, end_date) -> DataFrame:
 
 
 def adjusted_quotes(tables: MarketTables, end_date=None) -> DataFrame:
-    """Adjusted bars carrying the raw close and amount as well.
+    """Adjusted bars carrying the raw open, close and amount as well.
 
     Inner joins on (symbol, date) of valid bars, distinct basics and distinct
     factors. The three sides are each aggregated on (symbol, date), so the
@@ -103,6 +103,7 @@ def adjusted_quotes(tables: MarketTables, end_date=None) -> DataFrame:
         "amplitude",
         "preclose",
         "hfq_factor",
+        F.col("open").alias("open_bfq"),
         F.col("close").alias("close_bfq"),
         "amount",
     )

@@ -52,6 +52,8 @@ def assert_same(spark_df, con: duckdb.DuckDBPyConnection, sql: str, places: int
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g, w = rows_of(got, places), rows_of(want, places)
     assert len(g) == len(w), (len(g), len(w))
+    # Values beside a rounding border may differ by one unit of the last place.
+    unit = 1.01 * 10.0**-places
     for a, b in zip(g, w):
-        assert a == b, (a, b)
+        assert all(x == y or (isinstance(x, float) and isinstance(y, float) and abs(x - y) <= unit) for x, y in zip(a, b)), (a, b)
     return len(g)

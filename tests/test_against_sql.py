@@ -11,7 +11,9 @@ import os
 import pytest
 
 from oracle import assert_same, duck
-from relstrength.operators import blocks_sql, foresight_sql, reports_sql, sentiment_sql, stocks_sql, watchlist_sql
+from relstrength.operators import (
+    blocks_sql, foresight_sql, hindsight_sql, peers_sql, reports_sql, sentiment_sql, spells_sql, stocks_sql, trades_sql, watchlist_sql,
+)
 from relstrength.plans import entrypoints as ep
 from relstrength.plans import jobs_sql
 from relstrength.sources import audit_sql, bars_sql
@@ -55,6 +57,10 @@ CHECKS = {
     "threshold_sweep": (ep.threshold_sweep, foresight_sql.THRESHOLD_SWEEP_SQL),
     "watch_list_backtest": (ep.watch_list_backtest, foresight_sql.WATCH_LIST_BACKTEST_SQL),
     "watch_list_sector_support": (ep.watch_list_sector_support, sentiment_sql.WATCH_LIST_SECTOR_SUPPORT_SQL),
+    "watch_list_trades": (ep.watch_list_trades, trades_sql.WATCH_LIST_TRADES_SQL),
+    "watch_list_as_known": (ep.watch_list_as_known, hindsight_sql.WATCH_LIST_AS_KNOWN_SQL),
+    "stock_peers": (ep.stock_peers, peers_sql.STOCK_PEERS_SQL),
+    "sector_spells": (ep.sector_spells, spells_sql.SECTOR_SPELLS_SQL),
     "day_board": (ep.day_board, reports_sql.DAY_BOARD_SQL),
     "board_sort_by": (ep.board_sort_by, reports_sql.BOARD_SORT_BY_SQL),
     "new_entries": (ep.new_entries, reports_sql.NEW_ENTRIES_SQL),
@@ -82,6 +88,7 @@ ODD_CHECKS = [
     "stock_strength_range", "watch_list_loose", "list_runs", "block_member_quotes", "block_strength",
     "block_strength_board", "industry_labels", "day_board", "list_exits", "feed_audit", "market_sentiment",
     "strength_forward_test", "threshold_sweep", "watch_list_backtest", "watch_list_sector_support",
+    "watch_list_trades", "watch_list_as_known", "stock_peers", "sector_spells",
 ]
 
 
