@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from relstrength.functions.lineage import Workspace
 from relstrength.llm.running import running_total
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -51,6 +52,26 @@ def source_targets(
     )
 
 
+def _copy_times(repeats: int) -> Column:
+    """When the queue reaches the middle of each copy of a document, as a share of its source's target."""
+    middle = F.col("through") - F.col("size") / 2
+    return F.transform(F.sequence(F.lit(1), F.lit(repeats)), lambda turn: F.try_divide(middle + (turn - 1) * F.col("source_size"), F.col("target")))
+
+
+def closing_time(queue: DataFrame, repeats: int, rows: int) -> DataFrame:
+    """One row with ``closes``: the time at which all sources together have spent the budget; null if they never do.
+
+    All copies of all sources stand in one queue by their time, which is cut
+    into ranges of bounded size. ``queue`` has size, through, source_size, target
+    and budget for each document.
+    """
+    copies = queue.filter("size > 0 and target > 0").select("size", "budget", F.explode(_copy_times(repeats)).alias("at"))
+    # Times spread over 0 to 1, and a little beyond.
+    place = (F.least(F.col("at") / 2, F.lit(1.0)) * float(1 << 62)).cast("long")
+    spent = running_total(copies.withColumn("place", place), [], "place", "size", "spent", repeats * rows)
+    return spent.agg(F.min(F.when(F.col("spent") - F.col("size") / 2 >= F.col("budget"), F.col("at"))).alias("closes"))
+
+
 def fair_queue(
     docs: DataFrame,
     weights: tuple[float, ...] = (5, 2, 1),
@@ -62,34 +83,37 @@ def fair_queue(
     """``docs`` with a struct column ``mix``: size, source_size, target, finish and copies.
 
     ``copies`` is how often the mix takes the document, ``finish`` its first
-    virtual finish time as a share of the budget. A copy is in when its middle
-    lies before its source's target, so a source ends within half a document of
-    it. ``size`` is the words of ``text`` unless given. Documents without words are never taken. Equal rows share a place in the
-    queue in any order; an existing column ``mix`` is replaced.
+    virtual finish time as a share of the budget. The queue of all sources ends
+    where the total budget is spent: a copy is in when the queue reaches its
+    middle before. ``size`` is the words of ``text`` unless given. Documents
+    without words are never taken. Equal rows share a place in the queue in any
+    order; an existing column ``mix`` is replaced.
     """
     size = word_count(F.col("text")) if size is None else size
     kept = [c for c in docs.columns if c != "mix"]
-    queued = docs.select(
-        F.struct(*kept).alias("row"),
-        F.col("source").cast("string").alias("source"),
-        F.xxhash64(F.lit(seed), "doc_id", "source").alias("place"),
-        size.alias("size"),
-    )
-    slim = docs.select(F.col("source").cast("string").alias("source"), size.alias("size"))
-    rows = docs.select("source").count()
+    place = F.xxhash64(F.lit(seed), "doc_id", "source").alias("place")
+    source = F.col("source").cast("string").alias("source")
+    queued = docs.select(F.struct(*kept).alias("row"), source, place, size.alias("size"))
+    slim = Workspace(docs.sparkSession).save(docs.select(source, place, size.alias("size")), "sizes")
+    rows = slim.count()
     targets = source_targets(slim, weights, budget, repeats)
-    summed = running_total(queued, ["source"], "place", "size", "through", rows)
-    goals = targets.select(F.col("source").alias("of"), "source_size", "target")
-    middle = F.col("through") - F.col("size") / 2
-    copies = F.when(F.col("size") > 0, F.floor((F.col("target") - middle) / F.col("source_size")) + 1).otherwise(0)
-    return summed.join(goals, F.col("source").eqNullSafe(F.col("of"))).select(
+    total = F.sum("target").over(Window.partitionBy())
+    goals = targets.select(F.col("source").alias("of"), "source_size", "target", total.alias("budget"))
+
+    def timed(df: DataFrame) -> DataFrame:
+        return running_total(df, ["source"], "place", "size", "through", rows).join(goals, F.col("source").eqNullSafe(F.col("of")))
+
+    taken = F.filter(_copy_times(repeats), lambda at: F.col("closes").isNull() | (at < F.col("closes")))
+    wanted = (F.col("size") > 0) & (F.col("target") > 0)
+    # The closing time is a single row.
+    return timed(queued).crossJoin(F.broadcast(closing_time(timed(slim), repeats, rows))).select(
         "row.*",
         F.struct(
             "size",
             "source_size",
             "target",
             F.when(F.col("target") > 0, F.col("through") / F.col("target")).alias("finish"),
-            F.least(F.greatest(copies, F.lit(0)), F.lit(repeats)).cast("long").alias("copies"),
+            F.when(wanted, F.size(taken)).otherwise(0).cast("long").alias("copies"),
         ).alias("mix"),
     )
 
