@@ -66,8 +66,8 @@ def closing_time(queue: DataFrame, repeats: int, rows: int) -> DataFrame:
     and budget for each document.
     """
     copies = queue.filter("size > 0 and target > 0").select("size", "budget", F.explode(_copy_times(repeats)).alias("at"))
-    # Times spread over 0 to 1, and a little beyond.
-    place = (F.least(F.col("at") / 2, F.lit(1.0)) * float(1 << 62)).cast("long")
+    # Times from 0 to any number, in order over all 64-bit values.
+    place = ((F.col("at") / (F.col("at") + 1) - 0.5) * float(1 << 64)).cast("long")
     spent = running_total(copies.withColumn("place", place), [], "place", "size", "spent", repeats * rows)
     return spent.agg(F.min(F.when(F.col("spent") - F.col("size") / 2 >= F.col("budget"), F.col("at"))).alias("closes"))
 

@@ -20,7 +20,7 @@ def running_total(df: DataFrame, groups: list[str], order: str, value: str, out:
     """
     bits = max(0, (max(1, rows) // SLICE_ROWS).bit_length())
     ties = [F.col(c) for c, kind in df.dtypes if c != order and kind in ("bigint", "int", "string")]
-    sliced = df.withColumn("_slice", F.shiftrightunsigned(order, 64 - bits) if bits else F.lit(0).cast("long"))
+    sliced = df.withColumn("_slice", F.shiftright(order, 64 - bits) if bits else F.lit(0).cast("long"))
     within = Window.partitionBy(*groups, "_slice").orderBy(F.col(order), *ties).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     totals = sliced.groupBy(*groups, "_slice").agg(F.sum(value).alias("_sum"))
