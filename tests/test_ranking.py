@@ -41,7 +41,7 @@ def panel(spark):
 
 
 @pytest.mark.parametrize("nulls_first", [False, True])
-@pytest.mark.parametrize("strategy,broadcast_bytes", [("window", 0), ("bucketed", 1 << 26), ("bucketed", 0)])
+@pytest.mark.parametrize("strategy,broadcast_bytes", [("window", 0), ("arrays", 0), ("bucketed", 1 << 26), ("bucketed", 0)])
 def test_exact_strategies_match_brute_force(panel, strategy, broadcast_bytes, nulls_first):
     df, pdf = panel
     want = brute(pdf, nulls_first)
@@ -55,6 +55,13 @@ def test_exact_strategies_match_brute_force(panel, strategy, broadcast_bytes, nu
             assert rows[k] == pytest.approx(w, abs=1e-9), k
 
 
+def test_ranks_of_a_market_share_one_sorted_copy_of_the_rows(panel):
+    df, _ = panel
+    ranked = rank_percent(df, [(f"r{i}", "v") for i in range(12)], group_rows_bound=5_000)
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and plan.count("Sort [") == 1
+
+
 def test_approx_within_one_point(panel):
     df, pdf = panel
     want = brute(pdf, False)
