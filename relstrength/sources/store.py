@@ -22,6 +22,8 @@ from pyspark.sql.types import StructType
 from relstrength.functions.lineage import materialize, shared_folder
 
 MONTH = "month"
+# Prices and returns take about a tenth less room than with Spark's default codec.
+CODEC = "zstd"
 
 
 def _sized(rows: DataFrame, date_col: str | None) -> DataFrame:
@@ -107,14 +109,19 @@ class TableStore:
             raise OSError(f"{name} was written by another run meanwhile")
         return self.read(name)
 
-    def _write(self, name: str, rows: DataFrame, date_col: str | None) -> dict[str, str]:
-        """Writes rows to a fresh folder; returns the folder of each month in it."""
+    def _write(self, name: str, rows: DataFrame, date_col: str | None, whole_days: bool = False) -> dict[str, str]:
+        """Writes rows to a fresh folder; returns the folder of each month in it.
+
+        With ``whole_days`` every task holds all rows of its dates, so its files
+        are of a useful size as they are and the rows are not regrouped.
+        """
         folder = f"data-{uuid.uuid4().hex}"
         target = f"{self.path(name)}/{folder}"
         if date_col is None:
-            rows.write.parquet(target)
+            rows.write.option("compression", CODEC).parquet(target)
             return {"": folder}
-        _sized(rows.withColumn(MONTH, month_of(date_col)), date_col).write.partitionBy(MONTH).parquet(target)
+        dated = rows.withColumn(MONTH, month_of(date_col))
+        (dated if whole_days else _sized(dated, date_col)).write.option("compression", CODEC).partitionBy(MONTH).parquet(target)
         fs, p = self._fs_path(target)
         months = [f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()]
         return {m.removeprefix(f"{MONTH}="): f"{folder}/{m}" for m in months if m.startswith(f"{MONTH}=")}
@@ -168,21 +175,29 @@ class TableStore:
         """Empties the table and refills it in one step."""
         return self._switch(name, rows.schema, self._write(name, rows, None))
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], date_col: str | None = "trade_date"):
-        """Inserts ``rows``, replacing stored rows with the same key; all other rows stay."""
-        return self._merge(name, rows, key, date_col, None)
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], date_col: str | None = "trade_date", whole_days: bool = False
+    ):
+        """Inserts ``rows``, replacing stored rows with the same key; all other rows stay.
+
+        ``whole_days`` says that all rows of a date lie in one partition of
+        ``rows``, which spares a first write, or one of a range, an exchange.
+        """
+        return self._merge(name, rows, key, date_col, None, whole_days=whole_days)
 
-    def upsert_latest(self, name: str, rows: DataFrame, key: Sequence[str], order_col: str, date_col: str = "date"):
+    def upsert_latest(
+        self, name: str, rows: DataFrame, key: Sequence[str], order_col: str, date_col: str = "date", whole_days: bool = False
+    ):
         """Upsert where, per key, the row with the largest ``order_col`` wins, stored or new.
 
         Rows that tie on ``order_col`` must be identical. Applying the same rows
         twice changes nothing, so a replayed stream batch is harmless.
         """
-        return self._merge(name, rows, key, date_col, None, latest_by=order_col)
+        return self._merge(name, rows, key, date_col, None, latest_by=order_col, whole_days=whole_days)
 
     def replace_range(
         self, name: str, rows: DataFrame, key: Sequence[str], start, end, date_col: str = "trade_date",
-        versions: Sequence[str] | None = None, version_col: str = "formula_version",
+        versions: Sequence[str] | None = None, version_col: str = "formula_version", whole_days: bool = False,
     ):
         """Makes the stored rows dated in [start, end] (of ``versions``, if given) equal ``rows``.
 
@@ -191,30 +206,33 @@ class TableStore:
         stale = F.col(date_col).between(F.lit(start).cast("date"), F.lit(end).cast("date"))
         if versions is not None:
             stale = stale & F.col(version_col).isin(list(versions))
-        return self._merge(name, rows, key, date_col, (stale, months_between(start, end)))
+        return self._merge(name, rows, key, date_col, (stale, months_between(start, end)), whole_days=whole_days)
 
-    def _merge(self, name, rows: DataFrame, key, date_col, stale, latest_by: str | None = None) -> DataFrame:
+    def _merge(self, name, rows: DataFrame, key, date_col, stale, latest_by: str | None = None, whole_days: bool = False) -> DataFrame:
         state = self._state(name)
         if state is None:
-            return self._switch(name, rows.schema, self._write(name, rows, date_col))
+            return self._switch(name, rows.schema, self._write(name, rows, date_col, whole_days))
         # The rows are read twice below (their months, then the merge): compute them once.
         new = materialize(rows)
         touched = None
+        keys = new.select(*key)
         if date_col:
             touched = {r[0] for r in new.select(month_of(date_col)).distinct().collect()}
             touched |= set(stale[1]) if stale is not None else set()
         old = self._scan(name, state, touched)
         if stale is not None:
             old = old.filter(~stale[0])
+            # Stored rows in the range are gone, so only new rows outside it can meet a stored key.
+            keys = new.filter(~F.coalesce(stale[0], F.lit(False))).select(*key)
         if latest_by is None:
-            merged = old.join(new.select(*key), list(key), "left_anti").unionByName(new.select(*old.columns))
+            merged = old.join(keys, list(key), "left_anti").unionByName(new.select(*old.columns))
         else:
             rest = [c for c in old.columns if c not in key]
             pick = F.max_by(F.struct(*rest), latest_by).alias("_row")
             both = old.unionByName(new.select(*old.columns))
             merged = both.groupBy(*key).agg(pick).select(*key, *[F.col(f"_row.{c}").alias(c) for c in rest])
         untouched = {m: f for m, f in state["parts"].items() if touched is not None and int(m) not in touched}
-        return self._switch(name, StructType.fromJson(state["schema"]), untouched | self._write(name, merged.select(*old.columns), date_col))
+        return self._switch(name, StructType.fromJson(state["schema"]), untouched | self._write(name, merged.select(*old.columns), date_col, whole_days and stale is not None))
 
     def rows_in_range(self, name: str, start, end, by: str | None = None) -> DataFrame:
         df = self.read_range(name, start, end)

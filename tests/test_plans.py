@@ -55,3 +55,13 @@ def test_scan_reads_only_needed_columns(spark, tables):
     plan = plan_of(limits.limit_up_status(tables.daily_basics, tables.symbol_classes, tables.symbol_names))
     scan = [line for line in plan.splitlines() if "daily_basics" in line][0]
     assert "floatmv" not in scan and "change_pct" in scan
+
+
+def test_strength_shuffles_the_day_values_once_by_symbol(spark, tables):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(stocks.stock_strength(tables))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # Bars to find the valid ones, all sides by symbol, the panel by date.
+    assert plan.count("Exchange hashpartitioning(") == 3

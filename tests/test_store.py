@@ -68,3 +68,15 @@ def test_report_sections_hold_all_parts(spark):
     part = lambda n: spark.createDataFrame([(i,) for i in range(n)], "position int")
     whole = reports.in_sections(reports.DayReport(part(3), part(1), part(2), spark.createDataFrame([(3,)], "board_size long")))
     assert {r.section: r["count"] for r in whole.groupBy("section").count().collect()} == {"board": 3, "entries": 1, "exits": 2, "summary": 1}
+
+
+def test_rows_that_come_by_whole_days_are_stored_as_they_come(spark, scratch):
+    key, store = ["trade_date", "symbol"], TableStore(spark, scratch)
+    rows = _rows(spark, *[(f"2024-01-{d:02}", s, d) for d in range(2, 30) for s in "abc"]).repartition(5, "trade_date")
+    stored = store.upsert("t", rows, key, whole_days=True)
+    assert _all(stored) == _all(rows)
+    assert len(stored.inputFiles()) == 5
+    later = _rows(spark, ("2024-01-03", "a", 70), ("2024-01-04", "b", 80), ("2024-01-20", "c", 90))
+    store.replace_range("t", later, key, "2024-01-03", "2024-01-05", whole_days=True)
+    kept = [r for r in _all(rows) if not "2024-01-03" <= r[0] <= "2024-01-05" and r[:2] != ("2024-01-20", "c")]
+    assert _all(store.read("t")) == sorted([*kept, *_all(later)])
