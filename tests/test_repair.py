@@ -107,3 +107,10 @@ def test_one_old_correction_reaches_no_further_than_its_windows(tables, full, tm
 def test_only_days_before_the_last_renumber():
     assert not renumbered([1, 2, 4], [1, 2, 4, 5]) and not renumbered([], [1]) and not renumbered([1, 2], [1, 2])
     assert renumbered([1, 2, 4], [1, 2, 3, 4]) and renumbered([1, 2, 4], [1, 4])
+
+
+def test_changed_bars_read_each_delivery_once(spark, tables):
+    plan = repair.changed_bars(tables.daily_bars, "2023-01-01 00:00:00")._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    # One scan takes the deliveries up to the moment, the other those after it.
+    assert len(scans) == 2 and all("(loaded_at" in line for line in scans)
