@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
+from builders import bar, basic, market
+from relstrength.functions.sizing import spread
 from relstrength.operators import blocks, limits, stocks, watchlist
+from relstrength.sources.bars import adjusted_quotes
 from relstrength.sources.tables import MarketTables
 
 
@@ -65,3 +69,20 @@ def test_strength_shuffles_the_day_values_once_by_symbol(spark, tables):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     # Bars to find the valid ones, all sides by symbol, the panel by date.
     assert plan.count("Exchange hashpartitioning(") == 3
+
+
+def test_tasks_of_a_large_market_hold_a_bounded_number_of_symbols(spark):
+    day = dt.date(2024, 1, 2)
+    listed = [(str(600000 + i), "stock") for i in range(4_100)]
+    tables = market(
+        spark, daily_bars=[bar("600000", day, 10)], daily_basics=[basic("600000", day, 10)],
+        adjust_factors=[("600000", day, 1.0)], symbol_classes=listed,
+    )
+    exchanges = [line for line in plan_of(adjusted_quotes(tables)).splitlines() if "Exchange hashpartitioning(symbol" in line]
+    assert any(", 21), REPARTITION_BY_NUM" in line for line in exchanges)
+
+
+def test_only_large_inputs_get_a_fixed_number_of_tasks(spark):
+    rows = spark.range(5)
+    assert "REPARTITION_BY_COL" in plan_of(spread(rows, 1_000, 100, "id"))
+    assert ", 11), REPARTITION_BY_NUM" in plan_of(spread(rows, 1_001, 100, "id"))
