@@ -1,8 +1,8 @@
 """Sector (block) strength: membership, daily breadth, compounded returns, ranks.
 
 A block is a sector, theme, region or style; a stock belongs to many. The daily
-block panel is an aggregation of member quotes, so a theme holding a large
-share of the market is combined map-side before the shuffle and never lands
+block panel is an aggregation of member quotes, computed in tasks that each hold
+a few whole days, so a theme holding a large share of the market never lands
 whole in one task. The block dimension is a fixed set of a few hundred rows;
 the membership bridge grows with the market and is broadcast only after a
 size check.
@@ -23,16 +23,18 @@ from relstrength.config import (
     INDUSTRY_BLOCK_TYPE,
 )
 from relstrength.functions.expressions import breadth_limit_up
-from relstrength.functions.sizing import broadcast_if_small
+from relstrength.functions.sizing import broadcast_counted, broadcast_if_small, spread
 from relstrength.operators.ranking import rank_percent
 from relstrength.operators.universe import stock_pool
-from relstrength.sources.bars import distinct_basics
+from relstrength.sources.bars import TASK_SYMBOLS, distinct_basics
 from relstrength.sources.tables import MarketTables
 
 BLOCK_DAILY_COLUMNS = [
     "trade_date", "block_code", "block_name", "block_type", "block_pct_1d",
     "member_count", "rising_count", "limit_up_count",
 ]
+# Memberships whose days one task sorts to find the blocks' leaders.
+TASK_MEMBERS = 1_000
 BLOCK_STRENGTH_COLUMNS = [
     "trade_date", "block_code", "block_name", "block_type",
     "bkrps5", "bkrps10", "bkrps15", "bkrps20", "bkrps50",
@@ -72,7 +74,8 @@ def _basics_between(tables: MarketTables, start_date=None, end_date=None) -> Dat
         basics = basics.filter(F.col("date") >= F.lit(start_date).cast("date"))
     if end_date is not None:
         basics = basics.filter(F.col("date") <= F.lit(end_date).cast("date"))
-    return distinct_basics(basics, ("change_pct",))
+    # Whole days in a task, so that it sums up its own days' blocks only and these need no second exchange.
+    return distinct_basics(spread(basics, tables.symbol_classes.count(), TASK_SYMBOLS, "date"), ("change_pct",))
 
 
 def member_quotes_from(basics: DataFrame, members: DataFrame) -> DataFrame:
@@ -199,14 +202,17 @@ def block_strength_board(strength: DataFrame, stock_strength: DataFrame, members
 
     The leader is the member with the highest 20-bar stock rank that day, the
     smallest symbol among ties. Members without a rank are no candidates, so a
-    block without a ranked member keeps NULL leader columns. The member-day
-    rows are reduced per block and day by a ``min`` over a struct, which Spark
-    combines map-side before the shuffle: a block holding most of the market
-    costs no single task more than its share. Rows are ordered by date, then
-    ``bkrps20`` descending with NULLs last, then block code.
+    block without a ranked member keeps NULL leader columns. The stocks are
+    exchanged by date before they meet their blocks, so the many member-day rows
+    never travel, and a task sorts those of a few days, however large the market.
+    Rows are ordered by date, then ``bkrps20`` descending with NULLs last, then
+    block code.
     """
     ranked = stock_strength.filter(F.col("rps20").isNotNull()).select("trade_date", "symbol", "name", "rps20")
-    member_days = ranked.join(broadcast_if_small(members.select("symbol", "block_code")), "symbol", "inner")
+    pairs = members.select("symbol", "block_code")
+    n = pairs.count()
+    by_day = spread(ranked, n, TASK_MEMBERS, "trade_date")
+    member_days = by_day.join(broadcast_counted(pairs, n), "symbol", "inner")
     best = F.min(F.struct((-F.col("rps20")).alias("neg_rps20"), F.col("symbol"), F.col("name"))).alias("lead")
     leaders = member_days.groupBy("trade_date", "block_code").agg(best).select(
         "trade_date",

@@ -86,3 +86,20 @@ def test_only_large_inputs_get_a_fixed_number_of_tasks(spark):
     rows = spark.range(5)
     assert "REPARTITION_BY_COL" in plan_of(spread(rows, 1_000, 100, "id"))
     assert ", 11), REPARTITION_BY_NUM" in plan_of(spread(rows, 1_001, 100, "id"))
+
+
+def test_blocks_of_a_large_market_are_summed_up_day_by_day(spark):
+    day = dt.date(2024, 1, 2)
+    listed = [(str(600000 + i), "stock") for i in range(4_100)]
+    tables = market(spark, daily_basics=[basic("600000", day, 10)], symbol_classes=listed)
+    exchanges = [line for line in plan_of(blocks.block_daily(tables)).splitlines() if "Exchange hashpartitioning(" in line]
+    assert any("(date" in line and ", 21), REPARTITION_BY_NUM" in line for line in exchanges)
+    assert not any("block_code" in line and "trade_date" in line for line in exchanges)
+
+
+def test_leaders_of_large_blocks_are_found_day_by_day(spark):
+    members = spark.range(11_001).selectExpr("cast(id as string) symbol", "'880001' block_code")
+    ranks = spark.createDataFrame([(dt.date(2024, 1, 2), "7", "x", 50.0)], "trade_date date, symbol string, name string, rps20 double")
+    days = blocks.block_strength(market(spark))
+    exchanges = [line for line in plan_of(blocks.block_strength_board(days, ranks, members)).splitlines() if "Exchange" in line]
+    assert any("(trade_date" in line and ", 12), REPARTITION_BY_NUM" in line for line in exchanges)
