@@ -10,6 +10,7 @@ import pytest
 from builders import bar, basic, market
 from relstrength.functions.sizing import spread
 from relstrength.operators import blocks, limits, stocks, watchlist
+from relstrength.operators.ranking import rank_percent
 from relstrength.sources.bars import adjusted_quotes
 from relstrength.sources.tables import MarketTables
 
@@ -82,6 +83,20 @@ def test_tasks_of_a_large_market_hold_a_bounded_number_of_symbols(spark):
     assert any(", 21), REPARTITION_BY_NUM" in line for line in exchanges)
 
 
+def test_tasks_of_a_large_market_find_the_valid_bars_of_a_bounded_number_of_symbols(spark):
+    listed = [(str(600000 + i), "stock") for i in range(4_100)]
+    tables = market(spark, daily_bars=[bar("600000", dt.date(2024, 1, 2), 10)], symbol_classes=listed)
+    exchanges = [line for line in plan_of(adjusted_quotes(tables)).splitlines() if "Exchange hashpartitioning(" in line]
+    assert len(exchanges) == 2 and all(", 21), REPARTITION_BY_NUM" in line for line in exchanges)
+
+
+def test_tasks_rank_fewer_days_of_a_large_market(spark):
+    rows = spark.createDataFrame([(dt.date(2024, 1, 2), "7", 1.0)], "trade_date date, symbol string, v double")
+    plan = plan_of(rank_percent(rows, [("r", "v")], group_rows_bound=4_100))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert len(exchanges) == 1 and "(trade_date" in exchanges[0] and ", 21), REPARTITION_BY_NUM" in exchanges[0]
+
+
 def test_only_large_inputs_get_a_fixed_number_of_tasks(spark):
     rows = spark.range(5)
     assert "REPARTITION_BY_COL" in plan_of(spread(rows, 1_000, 100, "id"))
